@@ -120,3 +120,29 @@ def write_by_value(df: DataFrame, table: str, partition_col: str, value: Column)
     rows = df.withColumn(partition_col, value.cast("string"))
     tables.overwrite_table(rows, table, [partition_col])
     return df.sparkSession.table(table)
+
+
+def strict_lines(lines: DataFrame, line_col: str = "line", path_col: str = "file_path") -> DataFrame:
+    """Check landing lines strictly and give each a status.
+
+    ``empty`` for an empty line; ``field_count`` unless exactly three tab
+    separated fields; ``bad_id`` unless the first is an optionally signed decimal
+    integer within int range; else ``ok``. Only ``ok`` lines get ``id``, ``name``
+    and ``location`` (``\\N`` read as NULL, the rest verbatim).
+    """
+    line = F.col(line_col)
+    fields = F.split(line, "\t", -1)
+    raw_id = F.get(fields, 0)
+    id_col = F.when(raw_id.rlike(SIGNED_INT_PATTERN), raw_id.try_cast("int"))
+    status = (F.when(line == "", "empty")
+               .when(F.size(fields) != 3, "field_count")
+               .when(id_col.isNull(), "bad_id")
+               .otherwise("ok"))
+    ok = status == "ok"
+    return lines.select(
+        path_col, "line_no", line_col, status.alias("status"),
+        F.when(ok, id_col).alias("id"),
+        F.when(ok, _field(fields, 1)).alias("name"),
+        F.when(ok, _field(fields, 2)).alias("location"),
+        path_value(F.col(path_col), "day").alias("day"),
+        path_value(F.col(path_col), "hour").alias("hour"))
