@@ -47,6 +47,24 @@ def is_object(v: Column, path: str = "$") -> Column:
     return F.coalesce(kind(v, path).startswith("OBJECT"), F.lit(False))
 
 
+def root_is_object(v: Column, raw: Column) -> Column:
+    """Whether parsed JSON text is an object, judged from its first character.
+
+    Cheaper than asking the variant for its type, which builds a schema of the
+    whole document.
+    """
+    return F.coalesce(v.isNotNull() & raw.rlike(r"\A\s*\{"), F.lit(False))
+
+
+def root_text(v: Column, raw: Column) -> Column:
+    """The JSON root as text: ``''`` for an object or array, NULL for JSON null or
+    invalid text, else the scalar's text."""
+    container = raw.rlike(r"\A\s*[\{\[]")
+    return (F.when(v.isNull(), F.lit(None).cast("string"))
+             .when(container, F.lit(""))
+             .otherwise(F.try_variant_get(v, "$", "string")))
+
+
 def text_at(v: Column, path: str = "$") -> Column:
     """Value at ``path`` as text, under the root-as-text rule for containers."""
     k = kind(v, path)

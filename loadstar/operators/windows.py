@@ -147,6 +147,8 @@ def sessions(df: DataFrame, time_col: str, gap: str, keys: Sequence[str] = (),
     starts = with_prev.withColumn(
         "_start", F.when(prev.isNull() | ((F.unix_micros(F.col(time_col)) - F.unix_micros(prev)) > gap_us), 1)
         .otherwise(0)).drop(f"{time_col}_prev", "_rn")
+    # Cut the lineage so the second scan does not recompute the first.
+    starts = starts.checkpoint(eager=True)
     numbered = ordered_scan(starts, [time_col], keys, cum_sums=["_start"], bounds=bounds, num_buckets=nb)
     out = numbered.groupBy(*keys, "_start_cum").agg(
         F.min(time_col).alias("session_start"),

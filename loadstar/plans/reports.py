@@ -98,7 +98,7 @@ def json_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Member records decoded to typed ``name`` and ``age`` (from name2 and age2)."""
     m = read_table(spark, base_dir, "member_json").withColumn("_v", J.parse(F.col("payload")))
     v = F.col("_v")
-    valid = J.is_object(v)
+    valid = J.root_is_object(v, F.col("payload"))
     return m.select("doc_id", valid.alias("valid"),
                     F.when(valid, J.string_at(v, "name2")).alias("name"),
                     F.when(valid, J.int_at(v, "age2", "int")).alias("age"))
@@ -255,9 +255,12 @@ def mall_log_route_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, base_dir: str, gap: str = "30 minutes") -> DataFrame:
     """Per user, event-time sessions split by more than ``gap`` of idleness."""
-    ok = mall_log.valid_events(_log(spark, base_dir))
+    ok = (mall_log.valid_events(_log(spark, base_dir))
+          .select("user_id", "event_time", F.when(F.col("event") == "order", 1).alias("_order")))
+    # The sessions scan reads its input several times; parse the log once.
+    ok = ok.checkpoint(eager=True)
     s = windows.sessions(ok, "event_time", gap, keys=["user_id"], aggs=[
-        F.count(F.when(F.col("event") == "order", 1)).alias("n_orders")])
+        F.count("_order").alias("n_orders")])
     return s.select("user_id", "session_start", "session_end",
                     F.col("n_rows").alias("n_events"), "n_orders")
 
