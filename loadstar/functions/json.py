@@ -11,7 +11,7 @@ follow how the log records are consumed downstream:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstar.functions.text import DIGITS_PATTERN
@@ -24,6 +24,17 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_variant(df: DataFrame, text: str, name: str = "_v") -> DataFrame:
+    """Add the parsed form of column ``text`` as ``name``, computed once per row.
+
+    The parse is produced by a one-row generator rather than a projection.
+    Predicates on fields of the parsed value (for example a validation status)
+    then stay above it, instead of being pushed below and repeating the parse
+    in every condition.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse(F.col(text)).alias(name)))))
+
+
 def _json_path(path: str) -> str:
     return "$" if path in ("", "$") else (path if path.startswith("$") else f"$.{path}")
 

@@ -96,7 +96,7 @@ def json_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def json_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Member records decoded to typed ``name`` and ``age`` (from name2 and age2)."""
-    m = read_table(spark, base_dir, "member_json").withColumn("_v", J.parse(F.col("payload")))
+    m = J.with_variant(read_table(spark, base_dir, "member_json"), "payload")
     v = F.col("_v")
     valid = J.root_is_object(v, F.col("payload"))
     return m.select("doc_id", valid.alias("valid"),
