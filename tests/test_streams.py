@@ -39,3 +39,14 @@ def test_replay_keeps_rows_and_batch_order(spark, sf001):
     assert [r.batch_no for r in per_batch] == list(range(len(per_batch)))
     assert len(per_batch) >= 4
     assert all(a.hi < b.lo for a, b in zip(per_batch, per_batch[1:]))
+
+
+def test_valid_log_lands_in_event_time_partitions(spark, sf0001):
+    from loadstar.operators import mall_log
+    out = jobs.mall_log_to_ods(spark, sf0001, batch_rows=500)
+    ok = mall_log.valid_events(spark.read.parquet(f"{sf0001}/mall_log.parquet"))
+    assert out.count() == ok.count()
+    wrong = out.where((F.col("dt") != F.date_format("event_time", "yyyyMMdd")) |
+                      (F.col("hr") != F.date_format("event_time", "HH")))
+    assert wrong.count() == 0
+    assert out.select("log_partition", "log_offset").distinct().count() == out.count()
