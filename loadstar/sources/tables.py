@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,10 +52,32 @@ def append_partitioned(df: DataFrame, table: str, partition_cols: Sequence[str])
         df.write.mode("append").partitionBy(*partition_cols).saveAsTable(table)
 
 
-def overwrite_table(df: DataFrame, table: str, partition_cols: Sequence[str]) -> None:
-    """Replace a whole partitioned table: every earlier partition is removed."""
+def overwrite_table(df: DataFrame, table: str, partition_cols: Sequence[str] = (),
+                    bucket_by: tuple[int, str] | None = None) -> None:
+    """Replace a whole table: every earlier partition is removed.
+
+    The rows are first written to a staging table beside the target. Only after
+    that write has succeeded is the old table dropped and the staging table
+    renamed into its place, so a failed job leaves the old table as it was, and
+    ``df`` may read the table it replaces. ``bucket_by=(n, column)`` stores the
+    table in ``n`` buckets sorted by ``column``, so later joins and merges on
+    that column read it without a shuffle.
+    """
+    spark = df.sparkSession
     df = _ordered(df, partition_cols)
-    df.write.mode("overwrite").partitionBy(*partition_cols).saveAsTable(table)
+    staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("overwrite")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    if bucket_by:
+        writer = writer.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
+    writer.saveAsTable(staging)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+    if partition_cols:
+        # Some catalogs move the table folder on rename but keep partition
+        # entries pointing at the old one; resync them from the folder.
+        spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
 
 
 def overwrite_partitions(df: DataFrame, table: str) -> None:
