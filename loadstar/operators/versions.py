@@ -8,10 +8,11 @@ day, then the greatest load date, then the row that sorts first over all columns
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstar.operators.ingest import LOAD_DATE_COL, stamp
+from loadstar.sources import tables
 
 
 def latest_versions(df: DataFrame, key: str = "id", time_col: str = "modified_time",
@@ -23,19 +24,55 @@ def latest_versions(df: DataFrame, key: str = "id", time_col: str = "modified_ti
     return df.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
 
 
+def _pick(a: Column, b: Column, rank_a: Column, rank_b: Column) -> Column:
+    """Choose between two versions of a key: the greater rank (change day, then
+    load date, NULL lowest), then the smaller row; either side may be absent."""
+    return (F.when(a.isNull(), b).when(b.isNull(), a)
+             .when(rank_b > rank_a, b).when(rank_a > rank_b, a)
+             .when(b < a, b).otherwise(a))
+
+
 def merge_latest(current: DataFrame, updates: DataFrame, load_date: str, target: str,
-                 key: str = "id", time_col: str = "modified_time") -> DataFrame:
+                 key: str = "id", time_col: str = "modified_time", load_col: str = LOAD_DATE_COL,
+                 current_is_state: bool = False, buckets: int | None = None) -> DataFrame:
     """Upsert source rows into a current-state table with one version per key.
 
-    Candidates are every row of ``current`` (history or the previous state) and
-    every update with a change day, stamped ``load_date``. The result is cut from
-    its inputs' lineage before it replaces ``target``, so ``current`` may be the
-    target itself. Running it again with the same inputs gives the same table.
+    Candidates are every row of ``current`` and every update with a change day,
+    stamped ``load_date``. ``current`` is either history with several versions
+    per key, or (``current_is_state``) an earlier result of this merge with one
+    row per key. The result is stored in ``buckets`` buckets of ``key`` (the
+    session's shuffle partitions by default). When ``current`` is such a
+    bucketed state table, the merge joins it bucket by bucket: only the updates
+    are shuffled, so a daily merge costs a scan of the state plus the day's
+    changes. The table is replaced by a staging write and swap, so ``current``
+    may be the target itself. Running it again with the same inputs gives the
+    same table.
     """
-    candidates = current.unionByName(stamp(updates.where(F.col(time_col).isNotNull()), load_date))
-    merged = latest_versions(candidates, key, time_col).checkpoint(eager=True)
-    merged.write.mode("overwrite").saveAsTable(target)
-    return current.sparkSession.table(target)
+    spark = current.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    merged = merged_versions(current, updates, load_date, key, time_col, load_col, current_is_state)
+    tables.overwrite_table(merged, target, bucket_by=(n, key))
+    return spark.table(target)
+
+
+def merged_versions(current: DataFrame, updates: DataFrame, load_date: str, key: str = "id",
+                    time_col: str = "modified_time", load_col: str = LOAD_DATE_COL,
+                    current_is_state: bool = False) -> DataFrame:
+    """The rows :func:`merge_latest` writes, without writing them."""
+    cols = current.columns
+    fresh = latest_versions(stamp(updates.where(F.col(time_col).isNotNull()), load_date).select(*cols),
+                            key, time_col, load_col)
+    state = current if current_is_state else latest_versions(current, key, time_col, load_col)
+    a = state.select(key, F.struct(*cols).alias("_a"))
+    b = fresh.select(key, F.struct(*cols).alias("_b"))
+
+    def rank(side: str) -> Column:
+        return F.struct(F.col(f"{side}.{time_col}"), F.col(f"{side}.{load_col}"))
+
+    merged = (a.join(b, key, "full_outer")
+              .select(_pick(F.col("_a"), F.col("_b"), rank("_a"), rank("_b")).alias("_r"))
+              .select("_r.*"))
+    return merged
 
 
 def partition_summary(df: DataFrame, part_col: str = LOAD_DATE_COL, key: str = "id",
