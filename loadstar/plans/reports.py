@@ -198,6 +198,12 @@ def window_count_sliding(spark: SparkSession, base_dir: str, size: int = 2, slid
         .select("window_no", "first_seq", "last_seq", "n_rows", "total_qty")
 
 
+def window_count_tumbling(spark: SparkSession, base_dir: str, size: int = 5) -> DataFrame:
+    """Quantity totals of consecutive windows of ``size`` records; a short tail is not emitted."""
+    return windows.count_windows(_events(spark, base_dir), ["seq"], size) \
+        .select("window_no", "first_seq", "last_seq", "n_rows", "total_qty")
+
+
 def window_apply(spark: SparkSession, base_dir: str, size: int = 5) -> DataFrame:
     """Each member of each full five-record window as its own row."""
     return windows.count_window_members(_events(spark, base_dir), ["seq"], size) \

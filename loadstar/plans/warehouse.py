@@ -106,6 +106,15 @@ def merge_latest_orders(spark: SparkSession, base_dir: str, load_date: str = "20
                                  load_date, f"{db}.order_master_current")
 
 
+def create_insert(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
+    """Create a plain (unpartitioned) table by DDL and fill it with ``INSERT ... SELECT``."""
+    db = _db(spark, database)
+    read_table(spark, base_dir, "name_pool").createOrReplaceTempView("name_pool_rows")
+    spark.sql(f"CREATE TABLE {db}.people (id INT, name STRING) USING parquet")
+    spark.sql(f"INSERT INTO {db}.people SELECT CAST(name_id AS INT), name FROM name_pool_rows")
+    return spark.table(f"{db}.people")
+
+
 # --- partitions -------------------------------------------------------------------------
 
 def dynamic_partition(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ CASES = [
     ("window_process", reports.window_process, reports_sql.WINDOW_PROCESS_SQL),
     ("window_count_sliding", reports.window_count_sliding, reports_sql.WINDOW_COUNT_SLIDING_SQL),
     ("window_apply", reports.window_apply, reports_sql.WINDOW_APPLY_SQL),
+    ("window_count_tumbling", reports.window_count_tumbling, reports_sql.WINDOW_COUNT_TUMBLING_SQL),
     ("window_global_trigger", reports.window_global_trigger, reports_sql.WINDOW_GLOBAL_TRIGGER_SQL),
     ("count_window_totals", reports.count_window_totals, reports_sql.COUNT_WINDOW_STRING_SUM_SQL),
     ("late_data", reports.late_data, reports_sql.LATE_DATA_SQL),
