@@ -146,7 +146,8 @@ def partition_maintenance(spark: SparkSession, base_dir: str, copy_from: str = "
     _visit_table(spark, base_dir, table, ("day",))
     partitions.copy_partition(spark, table, {"day": copy_from}, {"day": copy_to})
     listed = tables.show_partitions(spark, table)
-    assert listed.where(~F.col("partition").startswith("day=")).isEmpty()
+    if not listed.where(~F.col("partition").rlike(r"\Aday=([0-9]{8}|__HIVE_DEFAULT_PARTITION__)\z")).isEmpty():
+        raise ValueError(f"{table} holds partitions not named day=yyyyMMdd")
     return tables.scan_table(spark, table)
 
 
