@@ -106,3 +106,23 @@ def test_member_json_matches_python(spark, sf001):
             back = json.loads(encoded[r["doc_id"]])
             assert (back.get("name2"), back.get("age2")) == (name, age)
     assert spark.read.parquet(path).where(F.col("doc_id").isNull()).count() == 0
+
+
+def test_order_facts_match_python(spark, sf001):
+    path = f"{sf001}/mall_log.parquet"
+    rows = pq.read_table(path, columns=["log_partition", "log_offset", "value"]).to_pylist()
+    orders = {}
+    for r in rows:
+        status, event, _, _ = _expected(r["value"])
+        if status == "ok" and event == "order":
+            o = json.loads(r["value"])
+            orders[(r["log_partition"], r["log_offset"])] = _int(o.get("product_id"))
+    facts = mall_log.route_facts(spark.read.parquet(path)).collect()
+    assert len(facts) == 2 * len(orders)
+    for f in facts:
+        key = (f.log_partition, f.log_offset)
+        assert key in orders
+        if f.fact == "order_detail":
+            assert f.product_id == orders[key] and f.amount is None
+        else:
+            assert f.fact == "order_master" and f.product_id is None
