@@ -73,7 +73,16 @@ def root_text(v: Column, raw: Column) -> Column:
     container = raw.rlike(r"\A\s*[\{\[]")
     return (F.when(v.isNull(), F.lit(None).cast("string"))
              .when(container, F.lit(""))
-             .otherwise(F.try_variant_get(v, "$", "string")))
+             .otherwise(_scalar_text(v, F.schema_of_variant(v), "$")))
+
+
+def _scalar_text(v: Column, k: Column, path: str) -> Column:
+    # Variant keeps fractional numbers as decimals and renders 39.0 as "39";
+    # through a double they keep their written form ("39.0", "23.66").
+    jp = _json_path(path)
+    fractional = k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT")
+    return (F.when(fractional, F.try_variant_get(v, jp, "double").cast("string"))
+             .otherwise(F.try_variant_get(v, jp, "string")))
 
 
 def text_at(v: Column, path: str = "$") -> Column:
@@ -81,7 +90,7 @@ def text_at(v: Column, path: str = "$") -> Column:
     k = kind(v, path)
     return (F.when(k.isNull() | (k == "VOID"), F.lit(None).cast("string"))
              .when(is_container(k), F.lit(""))
-             .otherwise(F.try_variant_get(v, _json_path(path), "string")))
+             .otherwise(_scalar_text(v, k, path)))
 
 
 def string_at(v: Column, path: str) -> Column:

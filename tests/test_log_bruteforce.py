@@ -1,8 +1,11 @@
 """Log decoding and validation against a plain Python reading of each record."""
 
 import json
+import os
 import re
 
+import pytest
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from loadstar.operators import mall_log
 from loadstar.plans import reports
 
 INT64 = (-(2 ** 63), 2 ** 63 - 1)
+FOLDERS = pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 
 
 def _reject_constant(name):
@@ -54,7 +58,9 @@ def _expected(value):
     return "ok", event, user, ms
 
 
-def test_validation_matches_python(spark, sf001):
+@FOLDERS
+def test_validation_matches_python(spark, data_dir, folder):
+    sf001 = os.path.join(data_dir, folder)
     path = f"{sf001}/mall_log.parquet"
     rows = pq.read_table(path, columns=["log_partition", "log_offset", "value"]).to_pylist()
     want = {(r["log_partition"], r["log_offset"]): _expected(r["value"]) for r in rows}
@@ -64,7 +70,9 @@ def test_validation_matches_python(spark, sf001):
         assert (r.status, r.event, r.user_id, r.event_ms) == want[(r.log_partition, r.log_offset)]
 
 
-def test_root_text_and_fields_match_python(spark, sf001):
+@FOLDERS
+def test_root_text_and_fields_match_python(spark, data_dir, folder):
+    sf001 = os.path.join(data_dir, folder)
     path = f"{sf001}/mall_log.parquet"
     rows = pq.read_table(path, columns=["log_partition", "log_offset", "value"]).to_pylist()
     got = {(r.log_partition, r.log_offset): r for r in mall_log.decode(spark.read.parquet(path)).collect()}
@@ -83,13 +91,16 @@ def test_root_text_and_fields_match_python(spark, sf001):
         assert got[key].root_text == want_root, (r["value"], got[key].root_text)
         event = o.get("event") if isinstance(o, dict) else None
         assert got[key].event == (event if isinstance(event, str) else None)
-        want_text = (None if not isinstance(o, dict) or event is None
-                     else "" if isinstance(event, (dict, list))
-                     else event if isinstance(event, str) else json.dumps(event))
-        assert texts[key].event == want_text
+        for field, got_text in (("event", texts[key].event), ("amount", texts[key].amount)):
+            x = o.get(field) if isinstance(o, dict) else None
+            want_text = (None if x is None else "" if isinstance(x, (dict, list))
+                         else x if isinstance(x, str) else json.dumps(x))
+            assert got_text == want_text, (r["value"], field, got_text)
 
 
-def test_member_json_matches_python(spark, sf001):
+@FOLDERS
+def test_member_json_matches_python(spark, data_dir, folder):
+    sf001 = os.path.join(data_dir, folder)
     path = f"{sf001}/member_json.parquet"
     rows = pq.read_table(path, columns=["doc_id", "payload"]).to_pylist()
     got = {r.doc_id: r for r in reports.json_decode(spark, sf001).collect()}
@@ -108,7 +119,9 @@ def test_member_json_matches_python(spark, sf001):
     assert spark.read.parquet(path).where(F.col("doc_id").isNull()).count() == 0
 
 
-def test_order_facts_match_python(spark, sf001):
+@FOLDERS
+def test_order_facts_match_python(spark, data_dir, folder):
+    sf001 = os.path.join(data_dir, folder)
     path = f"{sf001}/mall_log.parquet"
     rows = pq.read_table(path, columns=["log_partition", "log_offset", "value"]).to_pylist()
     orders = {}

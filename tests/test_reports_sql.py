@@ -33,6 +33,11 @@ CASES = [
     ("watermark_monotonic", reports.watermark_monotonic, reports_sql.WATERMARK_MONOTONIC_SQL),
     ("mall_log_dedupe", reports.mall_log_dedupe, reports_sql.MALL_LOG_DEDUPE_SQL),
     ("hot_users_approx", reports.hot_users_approx, reports_sql.HOT_USERS_APPROX_SQL),
+    ("assign_event_time", reports.assign_event_time, reports_sql.ASSIGN_EVENT_TIME_SQL),
+    ("json_text", reports.json_text, reports_sql.JSON_TEXT_SQL),
+    ("json_decode", reports.json_decode, reports_sql.JSON_DECODE_SQL),
+    ("user_sessions", reports.user_sessions, reports_sql.USER_SESSIONS_SQL),
+    ("hourly_top_pages", reports.hourly_top_pages, reports_sql.HOURLY_TOP_PAGES_SQL),
 ]
 
 
