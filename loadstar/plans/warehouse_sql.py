@@ -74,3 +74,22 @@ SELECT file_path, line_no, status,
        NULLIF(regexp_extract(file_path, '(?:^|/)hour=([^/]*)', 1), '') AS hour
 FROM c
 """
+
+# Day k loads rows after the cursor and up to day k; the cursor before day k is
+# the greatest change day up to day k - 1 (before the snapshot cutoff for day 1).
+DAILY_INCREMENT_REPLAY_SQL = """
+WITH o AS (SELECT modified_time AS mt FROM order_master WHERE modified_time IS NOT NULL),
+d AS (SELECT k AS step, '202411' || lpad(CAST(greatest(k, 1) AS VARCHAR), 2, '0') AS day FROM range(0, 19) t(k)),
+s AS (
+  SELECT step, day,
+         CASE WHEN step = 0 THEN NULL
+              WHEN step = 1 THEN (SELECT max(mt) FROM o WHERE mt < '20241101')
+              ELSE (SELECT max(mt) FROM o WHERE mt <= '202411' || lpad(CAST(step - 1 AS VARCHAR), 2, '0')) END
+           AS cursor_before
+  FROM d)
+SELECT CAST(step AS INTEGER) AS step, day AS etl_date, cursor_before,
+       CASE WHEN step = 0 THEN (SELECT count(*) FROM o WHERE mt < '20241101')
+            ELSE (SELECT count(*) FROM o WHERE (s.cursor_before IS NULL OR mt > s.cursor_before) AND mt <= s.day)
+       END AS n_rows
+FROM s
+"""
