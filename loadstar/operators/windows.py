@@ -74,14 +74,14 @@ def count_windows(df: DataFrame, order: Sequence[str], size: int, slide: int | N
         hi = F.floor((F.col("_i") + size - 1) / slide).cast("bigint")
         members = (numbered.where(lo <= hi)
                    .withColumn("window_no", F.explode(F.sequence(lo, hi))))
-        # Keep windows whose last row exists: k*slide <= N per key.
+        # Keep windows whose last row exists: k*slide <= N per key. N comes from
+        # counting the input, not from the numbered rows, so the scan is not redone.
         if keys:
-            totals = numbered.groupBy(*keys).agg(F.max("_i").alias("_n"))
+            totals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
             members = (members.join(totals, list(keys), "inner")
                        .where(F.col("window_no") * slide <= F.col("_n")).drop("_n"))
         else:
-            n_total = numbered.agg(F.max("_i")).first()[0] or 0
-            members = members.where(F.col("window_no") * slide <= F.lit(n_total))
+            members = members.where(F.col("window_no") * slide <= F.lit(df.count()))
     out = members.groupBy(*keys, "window_no").agg(
         F.min(first).alias("first_seq"), F.max(first).alias("last_seq"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -100,11 +100,10 @@ def count_window_members(df: DataFrame, order: Sequence[str], size: int,
     numbered = ordered_scan(df, order, keys, num_buckets=num_buckets, rn_col="_i")
     tagged = numbered.withColumn("window_no", F.floor((F.col("_i") - 1) / size).cast("bigint") + 1)
     if keys:
-        n = tagged.groupBy(*keys).agg(F.max("_i").alias("_n"))
+        n = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         tagged = tagged.join(n, list(keys)).where(F.col("window_no") * size <= F.col("_n")).drop("_n")
     else:
-        n_total = numbered.agg(F.max("_i")).first()[0] or 0
-        tagged = tagged.where(F.col("window_no") * size <= F.lit(n_total))
+        tagged = tagged.where(F.col("window_no") * size <= F.lit(df.count()))
     return tagged.drop("_i")
 
 
