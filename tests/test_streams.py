@@ -50,3 +50,39 @@ def test_valid_log_lands_in_event_time_partitions(spark, sf0001):
                       (F.col("hr") != F.date_format("event_time", "HH")))
     assert wrong.count() == 0
     assert out.select("log_partition", "log_offset").distinct().count() == out.count()
+
+
+def test_retried_micro_batch_rewrites_same_output(spark):
+    """A micro-batch that ran but was not committed (the job died in between) is
+    run again on restart; its output and state are rewritten, not duplicated."""
+    import glob
+    import os
+
+    from loadstar.operators import windows
+    from loadstar.session import new_work_dir
+    from loadstar.streaming.replay import TableReplay
+    from loadstar.streaming.stateful import count_window_step, read_output, run_stateful
+
+    rows = [(i, i % 3, (i * 7) % 11) for i in range(1, 301)]
+    df = spark.createDataFrame(rows, "seq long, shop_id long, qty int")
+    work = new_work_dir(spark, "retry-test")
+    replay = TableReplay(spark, df, work, 100, ["seq"])
+    replay.stage()
+    replay.release()
+    step = count_window_step(5, 5, "seq", "qty", keys=["shop_id"])
+    run_stateful(replay.stream(), step, work)
+    commits = sorted(glob.glob(os.path.join(work.replace("file:", ""), "checkpoint", "commits", "[0-9]*")),
+                     key=lambda p: int(os.path.basename(p)))
+    assert len(commits) == replay.n_batches
+    # A crash before the commit leaves neither the commit file nor its checksum.
+    last = commits[-1]
+    os.remove(last)
+    crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    run_stateful(replay.stream(), step, work)
+    schema = "shop_id bigint, window_no bigint, first_seq bigint, last_seq bigint, n_rows bigint, total bigint"
+    got = sorted(tuple(r) for r in read_output(spark, work, schema).collect())
+    want = sorted(tuple(r) for r in windows.count_windows(df, ["seq"], 5, keys=["shop_id"], total_name="total")
+                  .select("shop_id", "window_no", "first_seq", "last_seq", "n_rows", "total").collect())
+    assert got == want and len(set(got)) == len(got)
