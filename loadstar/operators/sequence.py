@@ -69,6 +69,25 @@ def bucketize(x: Column, bounds: Sequence[float]) -> Column:
     return F.when(x.isNull(), F.lit(0)).otherwise(tree(0, len(bounds)))
 
 
+# Above this many cut points, bucket numbers come from a JVM binary search
+# (Bucketizer) instead of an inline comparison tree, which would outgrow the
+# size limit of generated code.
+INLINE_BOUNDS_LIMIT = 512
+
+
+def with_bucket(df: DataFrame, key: Column, bounds: Sequence[float], name: str) -> DataFrame:
+    """Add bucket numbers of ``key`` under ``bounds`` as column ``name``."""
+    if len(bounds) <= INLINE_BOUNDS_LIMIT:
+        return df.withColumn(name, bucketize(key, bounds))
+    from pyspark.ml.feature import Bucketizer
+    tmp = f"{name}__key"
+    splits = [float("-inf"), *bounds, float("inf")]
+    staged = df.withColumn(tmp, key.cast("double"))
+    cut = Bucketizer(splits=splits, inputCol=tmp, outputCol=f"{name}__b", handleInvalid="keep").transform(staged)
+    bucket = F.when(F.col(tmp).isNull(), F.lit(0)).otherwise(F.col(f"{name}__b").cast("int"))
+    return cut.withColumn(name, bucket).drop(tmp, f"{name}__b")
+
+
 def default_buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
@@ -95,7 +114,7 @@ def ordered_scan(df: DataFrame, order: Sequence[str], keys: Sequence[str] = (),
     nb = num_buckets or default_buckets(df)
     if bounds is None:
         bounds = range_bounds(df, order[0], nb)
-    data = df.withColumn(BUCKET, bucketize(_numeric_key(df, order[0]), bounds))
+    data = with_bucket(df, _numeric_key(df, order[0]), bounds, BUCKET)
 
     local = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -180,3 +180,14 @@ def test_partition_rewrite_keeps_other_partitions(spark):
     assert got == [(1, "a", "p1"), (1, "a", "p2"), (1, "a", "p2"), (2, "b", "p1")]
     partitions.copy_partition(spark, table, {"etl_date": "none"}, {"etl_date": "p2"})
     assert spark.table(table).where("etl_date = 'p2'").count() == 0
+
+
+def test_ordered_scan_with_many_buckets(spark):
+    # Enough buckets to take the binary-search path for bucket numbers.
+    rows = [(i * 3, i % 4) for i in range(4000)]
+    df = spark.createDataFrame(rows, "seq long, k long")
+    out = ordered_scan(df, ["seq"], ["k"], num_buckets=900)
+    w = Window.partitionBy("k").orderBy("seq")
+    ref = df.select("seq", F.row_number().over(w).alias("rn"))
+    assert out.join(ref, "seq").where(F.col("_rn") != F.col("rn")).count() == 0
+    assert out.count() == 4000
