@@ -52,6 +52,11 @@ def qty_totals(qty: str = "qty") -> list[Column]:
             F.count(F.lit(1)).alias("n_rows")]
 
 
+# Above this many windows per row, sliding count windows are computed from
+# running sums instead of copying each row into every window it belongs to.
+MAX_FANOUT = 8
+
+
 def count_windows(df: DataFrame, order: Sequence[str], size: int, slide: int | None = None,
                   keys: Sequence[str] = (), value: str = "qty", total_name: str = "total_qty",
                   full_only: bool = True, num_buckets: int | None = None) -> DataFrame:
@@ -65,6 +70,8 @@ def count_windows(df: DataFrame, order: Sequence[str], size: int, slide: int | N
     and the sum of ``value``.
     """
     slide = slide or size
+    if slide != size and -(-size // slide) > MAX_FANOUT:
+        return _count_windows_by_prefix(df, order, size, slide, keys, value, total_name, num_buckets)
     first = order[0]
     numbered = ordered_scan(df, order, keys, num_buckets=num_buckets, rn_col="_i")
     if slide == size:
@@ -91,6 +98,32 @@ def count_windows(df: DataFrame, order: Sequence[str], size: int, slide: int | N
     return out
 
 
+def _count_windows_by_prefix(df: DataFrame, order: Sequence[str], size: int, slide: int,
+                             keys: Sequence[str], value: str, total_name: str,
+                             num_buckets: int | None) -> DataFrame:
+    """Sliding count windows from running sums: a window ending at row ``e``
+    totals ``cum(e) - cum(s - 1)`` with ``s = max(1, e - size + 1)``. One
+    equi-join of window ends with window starts; no row is copied."""
+    first = order[0]
+    flagged = df.withColumn("_nn", F.col(value).isNotNull().cast("int"))
+    numbered = ordered_scan(flagged, order, keys, cum_sums=[value, "_nn"], num_buckets=num_buckets,
+                            rn_col="_i").checkpoint(eager=True)
+    ends = (numbered.where(F.col("_i") % slide == 0)
+            .select(*keys, F.col("_i").alias("_e"), F.col(first).alias("last_seq"),
+                    F.col(f"{value}_cum").alias("_cum_e"), F.col("_nn_cum").alias("_nn_e"))
+            .withColumn("_s", F.greatest(F.lit(1).cast("bigint"), F.col("_e") - size + 1)))
+    starts = numbered.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_i").alias("_s2"),
+                             F.col(first).alias("first_seq"),
+                             (F.col(f"{value}_cum") - F.coalesce(F.col(value), F.lit(0))).alias("_cum_b"),
+                             (F.col("_nn_cum") - F.col("_nn")).alias("_nn_b"))
+    cond = [ends["_s"] == starts["_s2"]] + [ends[k].eqNullSafe(starts[f"_k_{k}"]) for k in keys]
+    joined = ends.join(starts, cond, "inner")
+    total = F.when(F.col("_nn_e") > F.col("_nn_b"), F.col("_cum_e") - F.col("_cum_b"))
+    return joined.select(*keys, (F.col("_e") / slide).cast("bigint").alias("window_no"), "first_seq", "last_seq",
+                         (F.col("_e") - F.col("_s") + 1).alias("n_rows"),
+                         total.cast("bigint").alias(total_name))
+
+
 def count_window_members(df: DataFrame, order: Sequence[str], size: int,
                          keys: Sequence[str] = (), num_buckets: int | None = None) -> DataFrame:
     """Every row of every full tumbling count window, tagged with ``window_no``.

@@ -191,3 +191,18 @@ def test_ordered_scan_with_many_buckets(spark):
     ref = df.select("seq", F.row_number().over(w).alias("rn"))
     assert out.join(ref, "seq").where(F.col("_rn") != F.col("rn")).count() == 0
     assert out.count() == 4000
+
+
+def test_long_sliding_count_windows_from_running_sums(spark):
+    # Made-up stream with NULL quantities; windows of 20 rows every 2 rows.
+    rows = [(i * 5, i % 2, None if i % 9 == 0 else i % 13) for i in range(1, 121)]
+    df = spark.createDataFrame(rows, "seq long, k long, qty int")
+    got = sorted(tuple(r) for r in windows.count_windows(df, ["seq"], 20, 2, keys=["k"], num_buckets=4).collect())
+    want = []
+    for key in (0, 1):
+        seq = [(s, q) for s, k, q in rows if k == key]
+        for e in range(2, len(seq) + 1, 2):
+            members = seq[max(1, e - 20 + 1) - 1:e]
+            vals = [q for _, q in members if q is not None]
+            want.append((key, e // 2, members[0][0], members[-1][0], len(members), sum(vals) if vals else None))
+    assert got == sorted(want)
