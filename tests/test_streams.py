@@ -86,3 +86,31 @@ def test_retried_micro_batch_rewrites_same_output(spark):
     want = sorted(tuple(r) for r in windows.count_windows(df, ["seq"], 5, keys=["shop_id"], total_name="total")
                   .select("shop_id", "window_no", "first_seq", "last_seq", "n_rows", "total").collect())
     assert got == want and len(set(got)) == len(got)
+
+
+def test_append_windows_are_closed_and_emitted_once(spark, sf0001):
+    out = jobs.stream_window_append(spark, sf0001, batch_rows=300)
+    rows = out.collect()
+    starts = [r.window_start for r in rows]
+    assert len(starts) == len(set(starts))
+    ev = spark.read.parquet(f"{sf0001}/order_events.parquet").where(F.col("event_ts").isNotNull())
+    full = {r.s: (r.n, r.q) for r in ev.groupBy(F.window("event_ts", "5 minutes").start.alias("s"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("qty").alias("q")).collect()}
+    newest = ev.agg(F.max("event_ts")).first()[0]
+    for r in rows:
+        # Dropped late rows can only lower a window's count.
+        assert r.window_start in full and r.n_rows <= full[r.window_start][0]
+        assert (newest - r.window_end).total_seconds() >= 600
+
+
+def test_stream_sessions_do_not_overlap(spark, sf0001):
+    from loadstar.operators import mall_log
+    out = jobs.stream_session_users(spark, sf0001, batch_rows=300).collect()
+    by_user = {}
+    for r in out:
+        by_user.setdefault(r.user_id, []).append((r.session_start, r.session_end))
+    for spans in by_user.values():
+        spans.sort()
+        assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+    ok = mall_log.valid_events(spark.read.parquet(f"{sf0001}/mall_log.parquet")).count()
+    assert sum(r.n_events for r in out) <= ok
