@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadstar.operators.sequence import default_buckets, ordered_scan, range_bounds
+from loadstar.operators.sequence import BUCKET, default_buckets, ordered_scan, range_bounds, with_bucket
 
 
 def interval_micros(text: str) -> int:
@@ -167,26 +167,48 @@ def sessions(df: DataFrame, time_col: str, gap: str, keys: Sequence[str] = (),
     ``gap`` after the previous row's time (exactly ``gap`` apart still joins).
 
     Output per session: keys, ``session_start``, ``session_end`` (latest time +
-    gap), ``n_rows`` and ``aggs``. Sessions of one key never overlap. Two
-    distributed ordered scans find the session starts and number the sessions.
+    gap), ``n_rows`` and ``aggs``. Sessions of one key never overlap.
+
+    One distributed pass: rows are cut into time buckets per key (so a hot key
+    is spread out); a window marks session starts inside each bucket, treating a
+    bucket's first row as a start; a per-bucket summary (first and last time,
+    number of starts) then decides whether that first row really starts a
+    session, given the previous bucket's last time, and gives each bucket the
+    number of sessions before it.
     """
+    keys = list(keys)
     gap_us = interval_micros(gap)
     rows = df.where(F.col(time_col).isNotNull())
     nb = num_buckets or default_buckets(rows)
     bounds = range_bounds(rows, time_col, nb)
-    with_prev = ordered_scan(rows, [time_col], keys, previous=[time_col], bounds=bounds, num_buckets=nb)
-    prev = F.col(f"{time_col}_prev")
-    starts = with_prev.withColumn(
-        "_start", F.when(prev.isNull() | ((F.unix_micros(F.col(time_col)) - F.unix_micros(prev)) > gap_us), 1)
-        .otherwise(0)).drop(f"{time_col}_prev", "_rn")
-    # Cut the lineage so the second scan does not recompute the first.
-    starts = starts.checkpoint(eager=True)
-    numbered = ordered_scan(starts, [time_col], keys, cum_sums=["_start"], bounds=bounds, num_buckets=nb)
-    out = numbered.groupBy(*keys, "_start_cum").agg(
+    t = F.unix_micros(F.col(time_col).cast("timestamp"))
+    data = with_bucket(rows, t, bounds, BUCKET).withColumn("_t", t)
+    local = Window.partitionBy(*keys, BUCKET).orderBy("_t")
+    prev = F.lag("_t").over(local)
+    marked = (data.withColumn("_start", F.when(prev.isNull() | (F.col("_t") - prev > gap_us), 1).otherwise(0))
+              .withColumn("_lcum", F.sum("_start").over(local.rowsBetween(Window.unboundedPreceding, 0))))
+    summary = marked.groupBy(*keys, BUCKET).agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.sum("_start").alias("_starts"))
+    by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
+    prev_last = F.lag("_last").over(by_bucket)
+    real = F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap_us), 1).otherwise(0)
+    fixed = (summary.withColumn("_real", real)
+             .withColumn("_corr", F.col("_starts") - 1 + F.col("_real"))
+             .withColumn("_off", F.coalesce(
+                 F.sum("_corr").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+             .select(*keys, BUCKET, "_real", "_off"))
+    if keys:
+        cond = [marked[BUCKET] == fixed[BUCKET]] + [marked[k].eqNullSafe(fixed[k]) for k in keys]
+        joined = marked.join(fixed, cond, "inner").drop(fixed[BUCKET], *[fixed[k] for k in keys])
+    else:
+        # At most one summary row per bucket: a bounded broadcast.
+        joined = marked.join(F.broadcast(fixed), BUCKET, "inner")
+    numbered = joined.withColumn("_sid", F.col("_off") + F.col("_lcum") - 1 + F.col("_real"))
+    out = numbered.groupBy(*keys, "_sid").agg(
         F.min(time_col).alias("session_start"),
         (F.max(time_col) + F.expr(f"INTERVAL {gap_us} MICROSECONDS")).alias("session_end"),
         F.count(F.lit(1)).alias("n_rows"), *aggs)
-    return out.drop("_start_cum")
+    return out.drop("_sid")
 
 
 def largest_per_window(df: DataFrame, time_col: str, size: str, by: str, tie: str,

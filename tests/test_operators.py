@@ -206,3 +206,29 @@ def test_long_sliding_count_windows_from_running_sums(spark):
             vals = [q for _, q in members if q is not None]
             want.append((key, e // 2, members[0][0], members[-1][0], len(members), sum(vals) if vals else None))
     assert got == sorted(want)
+
+
+def test_sessions_across_many_buckets(spark):
+    import random
+    rnd = random.Random(5)
+    # Made-up activity: one key holds most rows; gaps straddle the session gap.
+    rows = []
+    for i in range(1500):
+        k = 0 if i % 4 else rnd.randint(1, 5)
+        rows.append((k, EPOCH + dt.timedelta(seconds=i * 7 + rnd.choice([0, 3, 25, 60, 61]))))
+    df = spark.createDataFrame(rows, "k long, ts timestamp")
+    got = sorted((r.k, r.session_start, r.session_end, r.n_rows)
+                 for r in windows.sessions(df, "ts", "60 seconds", keys=["k"], num_buckets=9).collect())
+    want = []
+    for key in sorted({k for k, _ in rows}):
+        times = sorted(t for k, t in rows if k == key)
+        start = last = times[0]
+        n = 1
+        for t in times[1:]:
+            if (t - last).total_seconds() > 60:
+                want.append((key, start, last + dt.timedelta(seconds=60), n))
+                start, n = t, 0
+            last = t
+            n += 1
+        want.append((key, start, last + dt.timedelta(seconds=60), n))
+    assert got == sorted(want)
