@@ -54,10 +54,6 @@ def is_container(k: Column) -> Column:
     return k.startswith("OBJECT") | k.startswith("ARRAY")
 
 
-def is_object(v: Column, path: str = "$") -> Column:
-    return F.coalesce(kind(v, path).startswith("OBJECT"), F.lit(False))
-
-
 def root_is_object(v: Column, raw: Column) -> Column:
     """Whether parsed JSON text is an object, judged from its first character.
 

@@ -55,9 +55,13 @@ def landing_rows(lines: DataFrame, levels: Sequence[str] = ("day",),
 
 
 def read_landing_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Landing text files as ``file_path, line`` rows, read in place."""
-    return spark.read.text(list(paths)).select(F.input_file_name().alias("file_path"),
-                                               F.col("value").alias("line"))
+    """Landing text files as ``file_path, line`` rows, read in place.
+
+    Lines end at line feeds only, so a carriage return before one stays part of
+    the line, as in a delimited text table.
+    """
+    return spark.read.option("lineSep", "\n").text(list(paths)).select(
+        F.input_file_name().alias("file_path"), F.col("value").alias("line"))
 
 
 def create_partitioned(spark: SparkSession, table: str, columns: str,

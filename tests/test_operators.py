@@ -232,3 +232,24 @@ def test_sessions_across_many_buckets(spark):
             n += 1
         want.append((key, start, last + dt.timedelta(seconds=60), n))
     assert got == sorted(want)
+
+
+def test_landing_files_read_in_place(spark, tmp_path):
+    # Made-up landing files in day/hour folders, read where they lie.
+    folder = tmp_path / "store_visits" / "day=20241106" / "hour=08"
+    folder.mkdir(parents=True)
+    path = folder / "visits-000-1.tsv"
+    path.write_bytes("1\tzs\tbj\nx\tls\t\\N\n\n3\tww\r\n".encode())
+    lines = partitions.read_landing_files(spark, [str(path)])
+    rows = partitions.landing_rows(lines, ("day", "hour")).collect()
+    assert sorted((r.id, r.name, r.location) for r in rows if r.id is not None) == [(1, "zs", "bj"), (3, "ww\r", None)]
+    assert {(r.day, r.hour) for r in rows} == {("20241106", "08")}
+    assert path.exists()
+
+
+def test_batch_dedupe_within_horizon(spark, sf001):
+    from loadstar.operators import mall_log
+    from loadstar.plans import reports_sql
+    from tests.compare import assert_same
+    ids = mall_log.log_ids(spark.read.parquet(f"{sf001}/mall_log.parquet"))
+    assert_same(mall_log.dedupe_within(ids, "10 minutes"), sf001, reports_sql.STREAM_DEDUPE_MALL_LOG_SQL)
