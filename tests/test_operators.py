@@ -253,3 +253,17 @@ def test_batch_dedupe_within_horizon(spark, sf001):
     from tests.compare import assert_same
     ids = mall_log.log_ids(spark.read.parquet(f"{sf001}/mall_log.parquet"))
     assert_same(mall_log.dedupe_within(ids, "10 minutes"), sf001, reports_sql.STREAM_DEDUPE_MALL_LOG_SQL)
+
+
+def test_inclusive_cursor_reloads_rows_at_the_cursor(spark):
+    db = fresh_database(spark, "inclusive_test")
+    cols = "id long, get_time string, used_time string, pay_time string"
+    times = ("get_time", "used_time", "pay_time")
+    ingest.snapshot_load(spark.createDataFrame([(0, "20241101", "20241105", "20241109")], cols),
+                         f"{db}.c", "20241110", times)
+    src = spark.createDataFrame([(1, "20241109", "20241109", "20241109"), (2, "20241108", "20241109", "20241109")],
+                                cols)
+    first = ingest.incremental_load_columns(src, f"{db}.c", "20241118")
+    again = ingest.incremental_load_columns(src, f"{db}.c", "20241118")
+    assert first.n_rows == 1 and again.n_rows == 1 and again.cursor == "20241109"
+    assert spark.table(f"{db}.c").where("id = 1").count() == 2
