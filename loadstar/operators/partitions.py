@@ -119,9 +119,12 @@ def write_by_value(df: DataFrame, table: str, partition_col: str, value: Column)
     """Write each row into the partition named by ``value`` (dynamic partitions).
 
     A NULL value lands in the default partition and reads back as NULL. Returns
-    the table as read back.
+    the table as read back. Rows are rebalanced by the partition value first, so
+    each task writes few partitions instead of every task writing a small file
+    into every partition; adaptive execution splits a value that holds many rows
+    (a busy day) into several tasks.
     """
-    rows = df.withColumn(partition_col, value.cast("string"))
+    rows = df.withColumn(partition_col, value.cast("string")).hint("rebalance", partition_col)
     tables.overwrite_table(rows, table, [partition_col])
     return df.sparkSession.table(table)
 
