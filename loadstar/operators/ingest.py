@@ -168,7 +168,10 @@ def _append(rows: DataFrame, target: str, cursor: str | None, partition_col: str
     # The count scans only the filtered time columns of the increment; the
     # cursor is a literal, so the count and the write select the same rows.
     n_rows = rows.count()
-    tables.append_partitioned(rows, target, [partition_col])
+    # A day's changes are spread thinly over every source split; rebalancing
+    # lets adaptive execution pack them into files of the advisory size instead
+    # of one small file per split.
+    tables.append_partitioned(rows.hint("rebalance"), target, [partition_col])
     return LoadResult(target, cursor, rows, n_rows)
 
 
