@@ -169,7 +169,10 @@ def mall_log_validate(spark: SparkSession, base_dir: str, database: str | None =
     """Valid log records to a typed table, the others with their reason to quarantine."""
     db = _db(spark, database)
     checked = mall_log.validate(read_table(spark, base_dir, "mall_log"), keep=("log_ts", "value"))
-    checked = checked.checkpoint(eager=True)
+    # Parse once for both tables; only quarantined records keep their payload,
+    # so the lineage cut stays narrow.
+    bad = F.col("status") != mall_log.STATUS_OK
+    checked = checked.withColumn("value", F.when(bad, F.col("value"))).checkpoint(eager=True)
     ok = checked.where(F.col("status") == mall_log.STATUS_OK)
     ok.drop("value").write.mode("overwrite").saveAsTable(f"{db}.mall_log_typed")
     (checked.where(F.col("status") != mall_log.STATUS_OK)
@@ -187,7 +190,8 @@ def mall_log_validate(spark: SparkSession, base_dir: str, database: str | None =
 def visit_lines_validate(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
     """Strictly checked landing lines: good ones to day/hour partitions, the rest quarantined."""
     db = _db(spark, database)
-    checked = partitions.strict_lines(read_table(spark, base_dir, "visit_lines")).checkpoint(eager=True)
+    checked = partitions.strict_lines(read_table(spark, base_dir, "visit_lines"))
+    checked = checked.withColumn("line", F.when(F.col("status") != "ok", F.col("line"))).checkpoint(eager=True)
     good = checked.where(F.col("status") == "ok")
     (good.select("file_path", "line_no", "id", "name", "location", "day", "hour")
      .write.mode("overwrite").partitionBy("day", "hour").saveAsTable(f"{db}.visits_clean"))

@@ -22,7 +22,13 @@ def read_topic(spark: SparkSession, servers: str, topic: str, group_id: str | No
         reader = reader.option("kafka.group.id", group_id)
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.load().select(
+    return log_records(reader.load())
+
+
+def log_records(messages: DataFrame) -> DataFrame:
+    """Kafka message rows (``partition, offset, timestamp, key, value``) as log
+    records; key and value bytes are read as UTF-8 text."""
+    return messages.select(
         F.col("partition").alias("log_partition"), F.col("offset").alias("log_offset"),
         F.col("timestamp").alias("log_ts"), F.col("key").cast("string").alias("log_key"),
         F.col("value").cast("string").alias("value"))

@@ -267,3 +267,18 @@ def test_inclusive_cursor_reloads_rows_at_the_cursor(spark):
     again = ingest.incremental_load_columns(src, f"{db}.c", "20241118")
     assert first.n_rows == 1 and again.n_rows == 1 and again.cursor == "20241109"
     assert spark.table(f"{db}.c").where("id = 1").count() == 2
+
+
+def test_topic_messages_become_log_records(spark):
+    from loadstar.operators import mall_log
+    from loadstar.sources.topic import log_records
+    # Made-up topic messages, shaped like the Kafka source's rows.
+    msgs = spark.createDataFrame(
+        [(0, 5, EPOCH, bytearray(b"42"), bytearray('{"event":"pay","user_id":42,"ts":1000}'.encode())),
+         (1, 9, EPOCH, None, bytearray("éé".encode()))],
+        "partition int, offset long, timestamp timestamp, key binary, value binary")
+    recs = log_records(msgs)
+    assert recs.columns == ["log_partition", "log_offset", "log_ts", "log_key", "value"]
+    out = {r.log_offset: r for r in mall_log.validate(recs).collect()}
+    assert out[5].status == "ok" and out[5].user_id == 42
+    assert out[9].status == "bad_json"
