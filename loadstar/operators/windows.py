@@ -26,11 +26,6 @@ def interval_micros(text: str) -> int:
     return int(float(n) * scale)
 
 
-def window_start(ts: Column, size: str) -> Column:
-    """Start of the epoch-aligned half-open window of ``size`` holding ``ts``."""
-    return F.window(ts, size).start
-
-
 def time_windows(df: DataFrame, time_col: str, size: str, slide: str | None = None,
                  keys: Sequence[str] = (), aggs: Sequence[Column] = ()) -> DataFrame:
     """Aggregate per (key, window): ``window_start``, ``window_end`` and ``aggs``.
