@@ -101,6 +101,26 @@ def show_partitions(spark: SparkSession, table: str) -> DataFrame:
     return spark.sql(f"SHOW PARTITIONS {table}")
 
 
+def table_inventory(spark: SparkSession, database: str) -> DataFrame:
+    """Every table of a catalog database with its row and partition counts.
+
+    The table list is catalog metadata (a handful of names); the counts are
+    Spark jobs over each table.
+    """
+    before = spark.catalog.currentDatabase()
+    spark.sql(f"USE {database}")
+    try:
+        names = [r.tableName for r in spark.sql("SHOW TABLES").collect() if not r.isTemporary]
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+    rows = []
+    for name in sorted(names):
+        parts = [c.name for c in spark.catalog.listColumns(f"{database}.{name}") if c.isPartition]
+        n_parts = spark.sql(f"SHOW PARTITIONS {database}.{name}").count() if parts else 0
+        rows.append((name, spark.table(f"{database}.{name}").count(), n_parts))
+    return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_partitions bigint")
+
+
 def drop_partition(spark: SparkSession, table: str, spec: dict[str, str]) -> None:
     cond = ", ".join(f"{k} = '{v}'" for k, v in spec.items())
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({cond})")
