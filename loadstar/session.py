@@ -7,15 +7,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "loadstar",
+def build_session(master: str | None = None, app_name: str = "loadstar",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Build a session with the settings the jobs assume.
 
-    UTC session time, AQE on, the web UI off. On a cluster, pass the cluster's
-    master and leave ``spark.checkpoint.dir`` to the cluster settings.
+    UTC session time, AQE on, the web UI off. Without ``master`` the one given
+    by ``spark-submit`` or the cluster settings is used. Leave
+    ``spark.checkpoint.dir`` to the cluster settings.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")

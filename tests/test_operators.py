@@ -282,3 +282,12 @@ def test_topic_messages_become_log_records(spark):
     out = {r.log_offset: r for r in mall_log.validate(recs).collect()}
     assert out[5].status == "ok" and out[5].user_id == 42
     assert out[9].status == "bad_json"
+
+
+def test_command_line_lists_every_job():
+    from loadstar.cli import available_jobs
+    jobs = available_jobs()
+    for name in ("snapshot_load", "daily_increment_replay", "window_keyed", "user_sessions",
+                 "mall_log_stream", "stream_count_window_keyed", "hot_users_approx", "create_insert"):
+        assert name in jobs
+    assert "fresh_database" not in jobs
