@@ -61,9 +61,9 @@ def overwrite_table(df: DataFrame, table: str, partition_cols: Sequence[str] = (
     renamed into its place, so a failed job leaves the old table as it was, and
     ``df`` may read the table it replaces. The result is a managed table of the
     target's database (an external target's files are left where they were).
-    ``bucket_by=(n, column)`` stores the
-    table in ``n`` buckets sorted by ``column``, so later joins and merges on
-    that column read it without a shuffle.
+    ``bucket_by=(n, column)`` stores the table in ``n`` buckets sorted by
+    ``column``, so later joins and merges on that column read it without a
+    shuffle.
     """
     spark = df.sparkSession
     df = _ordered(df, partition_cols)
