@@ -96,10 +96,10 @@ def load_gaps(source: DataFrame, target: DataFrame, cursor: str | None, key: str
         return (source.limit(0).select(key, time_col, F.lit(None).cast("string").alias("cursor"),
                                        F.lit(False).alias("in_target")))
     due = source.where(F.col(time_col).isNotNull() & (F.col(time_col) <= F.lit(cursor))).select(key, time_col)
-    held = target.select(key, time_col).where(F.col(time_col).isNotNull()).distinct()
-    missing = due.join(held, [key, time_col], "left_anti")
-    keys = target.select(key).distinct().withColumn("_in", F.lit(True))
-    return (missing.join(keys, key, "left")
-            .select(key, time_col, F.lit(cursor).alias("cursor"),
-                    F.coalesce(F.col("_in"), F.lit(False)).alias("in_target")))
+    # One pass over the history: per key, the set of change days it holds (a
+    # key's distinct days are few, and the set merges map-side).
+    held = target.groupBy(key).agg(F.collect_set(time_col).alias("_days"))
+    return (due.join(held, key, "left")
+            .where(F.col("_days").isNull() | ~F.array_contains(F.col("_days"), F.col(time_col)))
+            .select(key, time_col, F.lit(cursor).alias("cursor"), F.col("_days").isNotNull().alias("in_target")))
 
