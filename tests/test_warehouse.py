@@ -92,3 +92,34 @@ def test_generators_are_repeatable_and_in_range(spark, sf0001):
     assert small.count() == 100 and d[0] >= "20241106" and d[1] <= "20241115"
     c = generate.coupons(spark, names, "20241110", seed=3)
     assert c.count() == 500 and c.where(F.col("get_time").isNull() | F.col("pay_time").isNull()).isEmpty()
+
+
+def test_daily_run_rerun_appends_no_orders(spark, sf0001):
+    from loadstar.plans.daily import daily_ingest_run
+    from loadstar.sources.tables import read_table
+    db = fresh_database(spark, "daily_test")
+    names = ("order_master", "order_detail", "coupon_use")
+    targets = {}
+    for name in names:
+        targets[name] = f"{db}.ods_{name}"
+        tables.overwrite_table(read_table(spark, sf0001, f"ods_{name}"), targets[name], ["etl_date"])
+    sources = {name: read_table(spark, sf0001, name) for name in names}
+    first = {r.table_name: r for r in daily_ingest_run(spark, sources, targets, "20241118").collect()}
+    second = {r.table_name: r for r in daily_ingest_run(spark, sources, targets, "20241118").collect()}
+    assert second["order_master"].n_rows == 0 and second["order_detail"].n_rows == 0
+    for name in names:
+        assert second[name].rows_after == first[name].rows_after + second[name].n_rows
+
+
+def test_merge_is_repeatable(spark, sf0001):
+    from loadstar.sources.tables import read_table
+    db = fresh_database(spark, "merge_again")
+    ods = read_table(spark, sf0001, "ods_order_master")
+    src = read_table(spark, sf0001, "order_master")
+    # A DataFrame read before its table is replaced keeps the old file list, so
+    # count the first result before merging again.
+    first_count = versions.merge_latest(ods, src, "20241118", f"{db}.a", buckets=4).count()
+    twice = versions.merge_latest(ods, src, "20241118", f"{db}.a", buckets=4)
+    again = spark.table(f"{db}.a")
+    assert twice.count() == first_count == again.select("id").distinct().count()
+    assert versions.merged_versions(ods, src, "20241118").exceptAll(again).isEmpty()
