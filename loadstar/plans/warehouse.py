@@ -78,7 +78,11 @@ def daily_increment_replay(spark: SparkSession, base_dir: str, start: str = "202
     """Rebuild the order table by a snapshot, then one incremental load per day.
 
     Day ``D`` loads rows changed after the cursor and on or before ``D``, so each
-    day sees only what had changed by then.
+    day sees only what had changed by then. The cursor is read from the target
+    once, after the snapshot; as this job is the table's only writer, each later
+    cursor is the greater of the previous one and the newest day just appended,
+    which comes from the same small aggregate that counts the day's rows, so the
+    growing target is not scanned again every day.
     """
     from loadstar.functions.dates import shift_day
     db = _db(spark, database)
@@ -86,14 +90,16 @@ def daily_increment_replay(spark: SparkSession, base_dir: str, start: str = "202
     source = read_table(spark, base_dir, "order_master")
     ingest.snapshot_load(source, target, start)
     report = [(0, start, None, spark.table(target).count())]
+    cursor = ingest.read_cursor(spark.table(target), ["modified_time"])
     for k in range(1, days + 1):
         day = shift_day(start, k - 1)
-        cursor = ingest.read_cursor(spark.table(target), ["modified_time"])
         cond = ingest.after_cursor("modified_time", cursor) & (F.col("modified_time") <= F.lit(day))
         rows = ingest.stamp(source.where(cond), day)
-        n = rows.count()
-        tables.append_partitioned(rows, target, [LOAD_DATE_COL])
-        report.append((k, day, cursor, n))
+        stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max("modified_time").alias("newest")).first()
+        tables.append_partitioned(rows.hint("rebalance"), target, [LOAD_DATE_COL])
+        report.append((k, day, cursor, stats["n"]))
+        if stats["newest"] is not None and (cursor is None or stats["newest"] > cursor):
+            cursor = stats["newest"]
     return spark.createDataFrame(report, "step INT, etl_date STRING, cursor_before STRING, n_rows BIGINT")
 
 
