@@ -41,3 +41,21 @@ def test_daily_quantiles_within_rank_error(spark, sf001):
             target = math.ceil(q * n)
             positions = [i + 1 for i, v in enumerate(values) if v == est]
             assert positions and min(abs(p - target) for p in positions) <= slack
+
+
+def test_day_keys_ignore_the_session_time_zone(spark, sf001):
+    from loadstar.plans import reports
+
+    def run():
+        days = sorted(tuple(r) for r in reports.order_amount_quantiles_approx(spark, sf001)
+                      .select("day", "n").collect())
+        hot = sorted(tuple(r) for r in reports.hot_users_approx(spark, sf001).collect())
+        return days, hot
+
+    utc = run()
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
