@@ -291,3 +291,13 @@ def test_command_line_lists_every_job():
                  "mall_log_stream", "stream_count_window_keyed", "hot_users_approx", "create_insert"):
         assert name in jobs
     assert "fresh_database" not in jobs
+
+
+def test_command_line_writes_a_job_result(spark, sf0001, tmp_path):
+    from loadstar.cli import main
+    out = tmp_path / "window_keyed"
+    main(["window_keyed", sf0001, "--output", str(out)])
+    written = spark.read.parquet(str(out))
+    assert written.columns == ["shop_id", "window_start", "window_end", "n_rows", "total_qty", "total_amount"]
+    from loadstar.plans import reports
+    assert written.count() == reports.window_keyed(spark, sf0001).count()
