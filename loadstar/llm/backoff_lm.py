@@ -4,13 +4,16 @@ A word that followed its predecessor in training gets its Good-Turing discounted
 share of that pair's history. Any other word backs off to its own discounted
 frequency, times the history's backoff weight, which makes the probabilities of all
 words after that history add up to exactly one. Words never seen in training share
-one class, which gets the mass that discounting takes from rare words.
+one class, which gets the mass that discounting takes from rare words. A thousandth
+of each history is kept back, so that one with only frequent successors can back off.
 
 Neither the words nor the pairs of a large corpus fit into one task, so the tables
 of counts and weights are partitioned by a hash of the n-gram. Documents are cut
 into blocks. Each block asks the partitions that hold its distinct n-grams, and they
-answer in the same order, so tables and blocks only exchange packed arrays. A very
-frequent word or pair costs one entry for each block.
+answer in the same order, so tables and blocks only exchange packed arrays. The
+partitions then sum up each history's mass, derive its backoff weight, and apply it to
+the documents that ask for it. A very frequent word or pair costs one entry for each
+block.
 """
 
 from __future__ import annotations
@@ -33,21 +36,27 @@ from loadstar.llm.words import hash_words, mix, slices, split_words
 #: Counts above this are taken as they are.
 DISCOUNTED = 5
 #: Tokens whose n-grams meet in one partition of the tables, about.
-PARTITION_TOKENS = 4_000_000
+PARTITION_TOKENS = 3_000_000
 #: Added to each word's count in the reference model without history.
 ADDED = 0.1
-TEXTS, WORDS, PAIRS, WEIGHTS = range(4)
+#: Part of each history that is kept for words not seen after it.
+RESERVED = 0.001
+TEXTS, WORDS, PAIRS, HISTORIES = range(4)
 MESSAGE = "to long, kind int, part long, payload binary"
 _END = mix(np.array([1], np.uint64))
-_LEAST = 1e-9
 
 
-def _pack(*arrays) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(pickle.dumps(arrays, protocol=5))
+def _pack(*values) -> bytes:
+    """Serialize; arrays go byte by byte position, as most have equal high bytes."""
+    planes = [(v.dtype.str, len(v), v.view(np.uint8).reshape(len(v), v.itemsize).T.tobytes())
+              if isinstance(v, np.ndarray) else v for v in values]
+    return zstandard.ZstdCompressor(level=1).compress(pickle.dumps(planes, protocol=5))
 
 
-def _unpack(payload: bytes) -> tuple:
-    return pickle.loads(zstandard.ZstdDecompressor().decompress(payload))
+def _unpack(payload: bytes) -> list:
+    planes = pickle.loads(zstandard.ZstdDecompressor().decompress(payload))
+    return [np.ascontiguousarray(np.frombuffer(v[2], np.uint8).reshape(np.dtype(v[0]).itemsize, v[1]).T)
+            .view(v[0]).ravel() if isinstance(v, tuple) else v for v in planes]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,13 +96,17 @@ class _Block:
         return np.bincount(codes[np.repeat(self.learn, self.sizes)], minlength=n).astype(np.uint32)
 
 
-def _send(keys: np.ndarray, bits: int, block: int, kind: int, *values: np.ndarray) -> Iterator[dict]:
-    """Messages to the partitions of sorted keys; a partition holds a range of hashes."""
-    edges = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+def _ranges(keys: np.ndarray, bits: int) -> Iterator[tuple[int, int, int]]:
+    """Partition, first and end of each run of sorted keys; a partition holds a range of hashes."""
+    edges = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist()
     for to, (a, b) in enumerate(zip([0, *edges], [*edges, len(keys)])):
         if b > a:
-            yield {"to": to, "kind": kind, "part": block,
-                   "payload": _pack(np.diff(keys[a:b], prepend=np.uint64(0)), *(v[a:b] for v in values))}
+            yield to, a, b
+
+
+def _steps(keys: np.ndarray) -> np.ndarray:
+    """Sorted keys as differences, which take fewer bytes; a cumulative sum undoes it."""
+    return np.diff(keys, prepend=np.uint64(0))
 
 
 def _exchange(messages: DataFrame, work: Callable[[int, list[dict]], Iterator[dict]], schema: str,
@@ -103,7 +116,8 @@ def _exchange(messages: DataFrame, work: Callable[[int, list[dict]], Iterator[di
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
         for batch in batches:
-            for message in batch.to_pylist():
+            for row in range(batch.num_rows):  # not all at once: payloads are large
+                message = batch.slice(row, 1).to_pylist()[0]
                 if held and message["to"] != held[0]["to"]:
                     yield from answer(held)
                     held = []
@@ -172,7 +186,8 @@ class _Model:
 
     def pair(self, counts: np.ndarray, history: np.ndarray) -> np.ndarray:
         """Discounted share of a pair in its history."""
-        return self.pair_factor[np.minimum(counts, DISCOUNTED + 1)] * counts / np.maximum(history, 1)
+        factor = self.pair_factor[np.minimum(counts, DISCOUNTED + 1)] * (1 - RESERVED)
+        return factor * counts / np.maximum(history, 1)
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -195,8 +210,11 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             for row in batch.to_pylist():
                 block = _Block(row["payload"])
                 for kind, keys in ((WORDS, block.hashes), (PAIRS, block.pairs)):
-                    for message in _send(keys, bits, row["to"], kind, block.learned(kind)):
-                        yield pa.RecordBatch.from_pylist([message], _SCHEMA)
+                    learned = block.learned(kind)
+                    for to, a, b in _ranges(keys, bits):
+                        yield pa.RecordBatch.from_pylist([{
+                            "to": to, "kind": kind, "part": row["to"],
+                            "payload": _pack(_steps(keys[a:b]), learned[a:b])}], _SCHEMA)
 
     counted = stored(_exchange(
         blocks.mapInArrow(ask, MESSAGE), _totals, MESSAGE + ", seen array<long>, total long",
@@ -212,49 +230,61 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         return np.concatenate([_unpack(m["payload"])[0] for m in held if m["kind"] == kind])
 
     def account(number: int, held: list[dict]) -> Iterator[dict]:
-        """For each history: the mass of its pairs, and of their words without history."""
+        """Score what is known of each text; tell and ask the partitions about its histories."""
         block, words, pairs = _Block(held[0]["payload"]), replies(held, WORDS) >> 1, replies(held, PAIRS)
-        own = np.flatnonzero((pairs & 1 > 0) & (pairs > 1))
-        history, word = block.before[block.example[own]], block.words[block.example[own]]
-        mass = np.bincount(history, model.pair(pairs[own] >> 1, words[history]), len(words))
-        alone = np.bincount(history, model.word(words[word]), len(words))
-        yield from _send(block.hashes, bits, number, WEIGHTS, words, mass, alone)
-
-    def weigh(bucket: int, held: list[dict]) -> Iterator[dict]:
-        """Backoff weight of each history; negative if its pairs must first make room."""
-        asked = [_unpack(m["payload"]) for m in held]
-        keys = np.concatenate([np.cumsum(a[0]) for a in asked])
-        counts = np.concatenate([a[1] for a in asked])
-        _, places = np.unique(keys, return_inverse=True)
-        mass, alone = (np.bincount(places, np.concatenate([a[k] for a in asked]))[places] for k in (2, 3))
-        left, room = 1 - mass, np.maximum(1 - alone, model.unseen)
-        weights = np.where(left > _LEAST, left / room, -1 / (counts + 1) / room)
-        ends = np.cumsum([len(a[0]) for a in asked])
-        for m, a, b in zip(held, [0, *ends[:-1]], ends):
-            yield {"to": m["part"], "kind": WEIGHTS, "part": bucket, "payload": _pack(weights[a:b])}
-
-    def score(number: int, held: list[dict]) -> Iterator[list[dict]]:
-        block, words, pairs = _Block(held[0]["payload"]), replies(held, WORDS) >> 1, replies(held, PAIRS) >> 1
-        weights = replies(held, WEIGHTS)
         history, word = block.before[block.example], block.words[block.example]
-        room = np.where(weights < 0, words / (words + 1), 1)
-        chance = np.where(pairs > 0, model.pair(pairs, words[history]) * room[history],
-                          np.abs(weights[history]) * model.word(words[word]))
+        alone, counts = model.word(words[word]), pairs >> 1
+        shares = model.pair(counts, words[history])
+        chance = np.log10(np.where(counts > 0, shares, alone))
         base = np.log10((words + ADDED) / (model.tokens + ADDED * (model.distinct + 1)))
-        starts = block.ends - block.sizes
-        sums = [np.add.reduceat(v, starts) for v in (
-            (words > 0)[block.words].astype(np.int64), base[block.words], np.log10(chance)[block.pair])]
-        yield [{"doc_id": i, "held_out": not learned, "n_tokens": n, "n_known": known, "train_tokens": model.tokens,
-                "base_score": low, "score": high}
-               for i, learned, n, known, low, high in zip(
-                   block.ids, block.learn.tolist(), block.sizes.tolist(), *(s.tolist() for s in sums))]
-
-    weights = _exchange(_exchange(blocks.union(counted), account, MESSAGE, _SCHEMA), weigh, MESSAGE, _SCHEMA)
-    return _exchange(
-        blocks.union(counted).union(weights), score,
-        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
-        pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                   ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]))
+        known, low, high = (np.add.reduceat(v, block.ends - block.sizes) for v in (
+            (words > 0)[block.words].astype(np.int64), base[block.words], chance[block.pair]))
+        yield {"to": number % (1 << bits), "kind": TEXTS, "part": number,
+               "payload": _pack(block.ids, block.learn, block.sizes, known, low, high)}
+
+        own = (pairs & 1 > 0) & (counts > 0)  # each pair counts once, whatever the number of blocks that have it
+        mass, others = (np.bincount(history[own], v[own], len(words)) for v in (shares, alone))
+        backed = np.flatnonzero(counts[block.pair] == 0)
+        text = np.repeat(np.arange(len(block.sizes)), block.sizes)[backed]
+        asked, times = np.unique(block.before[backed].astype(np.int64) * len(block.sizes) + text, return_counts=True)
+        of, text = np.divmod(asked, len(block.sizes))
+        for to, a, b in _ranges(block.hashes, bits):
+            i, j = np.searchsorted(of, [a, b])
+            yield {"to": to, "kind": HISTORIES, "part": number, "payload": _pack(
+                _steps(block.hashes[a:b]), mass[a:b], others[a:b], of[i:j] - a, text[i:j], times[i:j])}
+
+    def weigh(_: int, held: list[dict]) -> Iterator[list[dict]]:
+        """Apply the backoff weight of each history to the texts that back off from it."""
+        for m in held:
+            if m["kind"] == TEXTS:
+                ids, learned, *columns = _unpack(m["payload"])
+                yield [{"block": m["part"], "place": i, "doc_id": doc, "held_out": not known_text, "n_tokens": n,
+                        "n_known": known, "base_score": low, "score": high}
+                       for i, (doc, known_text, n, known, low, high) in enumerate(
+                           zip(ids, learned.tolist(), *(c.tolist() for c in columns)))]
+        told = [(m["part"], _unpack(m["payload"])) for m in held if m["kind"] == HISTORIES]
+        if not told:
+            return
+        _, places = np.unique(np.concatenate([np.cumsum(t[0]) for _, t in told]), return_inverse=True)
+        mass, others = (np.bincount(places, np.concatenate([t[k] for _, t in told])) for k in (1, 2))
+        weights = np.log10((1 - mass) / np.maximum(1 - others, model.unseen))[places]
+        first = 0
+        for number, (keys, _, _, of, text, times) in told:
+            sums = np.bincount(text, weights[first + of] * times)
+            yield [{"block": number, "place": i, "score": sums[i]} for i in np.unique(text).tolist()]
+            first += len(keys)
+
+    scored = _exchange(
+        _exchange(blocks.union(counted), account, MESSAGE, _SCHEMA), weigh,
+        "block long, place long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
+        "score double",
+        pa.schema([("block", pa.int64()), ("place", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
+                   ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
+                   ("score", pa.float64())]))
+    whole = [F.max(c).alias(c) for c in ("doc_id", "held_out", "n_tokens", "n_known")]
+    return scored.groupBy("block", "place").agg(
+        *whole, F.lit(model.tokens).cast("long").alias("train_tokens"), F.max("base_score").alias("base_score"),
+        F.sum("score").alias("score")).drop("block", "place")
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
