@@ -9,13 +9,17 @@ strings, so results equal those of the tokenizer on the whole text.
 from __future__ import annotations
 
 import functools
+import os
+from array import array
 
 import numpy as np
 from pyspark import SparkFiles
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Entries that a worker's cache holds before it starts afresh.
+#: Entries of each of a worker's two caches. When the newer one is full, it takes the
+#: older one's place, so that what is still in use stays.
 CACHE_ENTRIES = 400_000
 
 
@@ -26,6 +30,13 @@ def ship(spark: SparkSession, tokenizer_path: str) -> str:
     return name
 
 
+def sample_texts(docs: DataFrame, rows: int, most_bytes: int) -> list[str]:
+    """About ``rows`` texts of at most ``most_bytes``, the same ones each time, for tuning."""
+    share = rows / max(docs.count(), 1)
+    chosen = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 40)) < share * (1 << 40)
+    return [r.text for r in docs.where(chosen & (F.octet_length("text") <= most_bytes)).select("text").collect()]
+
+
 @functools.lru_cache(maxsize=2)
 def load(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
@@ -38,25 +49,25 @@ class ChunkEncoder:
     """Token ids of chunks, kept for the life of a Python worker."""
 
     def __init__(self, path: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark keeps all cores busy already
         self.tokenizer = load(path)
-        self.cache: dict[bytes, bytes] = {}
+        self.newer: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, chunks: list[bytes]) -> list[bytes]:
         """Ids of each chunk as little-endian unsigned 32-bit integers."""
-        missing = [c for c in chunks if c not in self.cache]
-        if len(self.cache) + len(missing) > CACHE_ENTRIES:
-            self.cache.clear()
-            missing = chunks
-        fresh = {}
+        found = [self.newer.get(c) or self.older.get(c) for c in chunks]
+        missing = [i for i, ids in enumerate(found) if ids is None]
         for first in range(0, len(missing), 20_000):
             part = missing[first:first + 20_000]
-            found = self.tokenizer.encode_batch_fast([c.decode("utf-8", "replace") for c in part],
+            fresh = self.tokenizer.encode_batch_fast([chunks[i].decode("utf-8", "replace") for i in part],
                                                      add_special_tokens=False)
-            fresh.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(part, found))
-        out = [self.cache.get(c) if c in self.cache else fresh[c] for c in chunks]
-        if len(self.cache) + len(fresh) <= CACHE_ENTRIES:
-            self.cache.update(fresh)
-        return out
+            for i, encoding in zip(part, fresh):
+                found[i] = array("I", encoding.ids).tobytes()
+        if len(self.newer) + len(chunks) > CACHE_ENTRIES:
+            self.newer, self.older = {}, self.newer
+        self.newer.update(zip(chunks[:CACHE_ENTRIES], found))
+        return found
 
 
 @functools.lru_cache(maxsize=2)

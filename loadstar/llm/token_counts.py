@@ -17,21 +17,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstar.llm.pretokens import ChunkEncoder, encoder, per_text, ship
+from loadstar.llm.pretokens import ChunkEncoder, encoder, per_text, sample_texts, ship
 from loadstar.llm.words import slices, split_words
 
-#: Bounds of the frequent-chunk table: entries, and the documents it is made from.
+#: Bounds of the frequent-chunk table: entries, and about the documents it is made from.
 #: They decide speed only; counts are the same without the table.
 TABLE_ENTRIES, SAMPLE_DOCS, SAMPLE_BYTES = 50_000, 2_000, 20_000
 
 
 def frequent_chunks(docs: DataFrame, tokenizer_path: str) -> tuple[pa.Array, np.ndarray]:
     """Frequent chunks of a bounded sample, each with its number of tokens."""
-    sample = (docs.where(F.octet_length("text") <= SAMPLE_BYTES)
-              .orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCS).select("text"))
     seen: Counter[bytes] = Counter()
-    for row in sample.toLocalIterator():
-        seen.update(row.text.encode("utf-8", "replace").split())
+    for text in sample_texts(docs, SAMPLE_DOCS, SAMPLE_BYTES):
+        seen.update(text.encode("utf-8", "replace").split())
     chunks = [c for c, _ in seen.most_common(TABLE_ENTRIES)]
     sizes = np.array([len(x) // 4 for x in ChunkEncoder(tokenizer_path).encode(chunks)], np.int64)
     return pa.array(chunks, pa.large_binary()), sizes

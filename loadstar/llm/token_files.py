@@ -26,11 +26,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstar.llm.pretokens import ChunkEncoder, encoder, flat_ids, load, per_text, ship
+from loadstar.llm.pretokens import ChunkEncoder, encoder, flat_ids, load, per_text, sample_texts, ship
 from loadstar.llm.words import slices, split_words
 from loadstar.session import new_work_dir
 
-#: The dictionary is trained on this many documents at most, of this many bytes at most.
+#: The dictionary is trained on about this many documents, of this many bytes at most.
 SAMPLE_DOCS, SAMPLE_BYTES, DICTIONARY_BYTES = 2_000, 20_000, 64 << 10
 BLOCK_BYTES = 4 << 20
 BLOCKS = ("part int, start long, n_ids long, first_id long, last_id long, doc_ids array<long>, "
@@ -39,11 +39,9 @@ BLOCKS = ("part int, start long, n_ids long, first_id long, last_id long, doc_id
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int, dtype: str) -> bytes:
     """A zstandard dictionary from a bounded sample; empty if there is too little text."""
-    sample = (docs.where(F.octet_length("text") <= SAMPLE_BYTES)
-              .orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCS).select("text"))
     chunks = ChunkEncoder(tokenizer_path)
-    arrays = [np.append(np.frombuffer(b"".join(chunks.encode(row.text.encode("utf-8", "replace").split())), "<u4"),
-                        end_id).astype(dtype).tobytes() for row in sample.toLocalIterator()]
+    arrays = [np.append(np.frombuffer(b"".join(chunks.encode(text.encode("utf-8", "replace").split())), "<u4"),
+                        end_id).astype(dtype).tobytes() for text in sample_texts(docs, SAMPLE_DOCS, SAMPLE_BYTES)]
     size = min(DICTIONARY_BYTES, sum(map(len, arrays)) // 10)
     try:
         return zstandard.train_dictionary(size, arrays).as_bytes() if size >= 1024 else b""
@@ -51,8 +49,12 @@ def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int, dtype: s
         return b""
 
 
-def _options(dictionary: bytes) -> dict:
-    return {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    if not dictionary:
+        return zstandard.ZstdCompressor(level=3)
+    shared = zstandard.ZstdCompressionDict(dictionary)
+    shared.precompute_compress(level=3)  # else each document would digest the dictionary anew
+    return zstandard.ZstdCompressor(dict_data=shared)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 1) -> None:
@@ -73,7 +75,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
-        chunks, zstd = encoder(name), zstandard.ZstdCompressor(level=3, **_options(dictionary))
+        chunks, zstd = encoder(name), _compressor(dictionary)
         ids, sizes, frames, held = [], [], [], 0
 
         def block() -> pa.RecordBatch:
@@ -119,7 +121,8 @@ def _reader(spark: SparkSession, path: str):
 
     def documents(block: dict, wanted: set[int] | None = None) -> Iterator[tuple[int, int, np.ndarray]]:
         dtype, dictionary = known[block["dictionary"]]
-        zstd = zstandard.ZstdDecompressor(**_options(dictionary))
+        zstd = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)) if dictionary \
+            else zstandard.ZstdDecompressor()
         payload, offsets = memoryview(block["payload"]), block["offsets"]
         for k, doc_id in enumerate(block["doc_ids"]):
             if wanted is None or doc_id in wanted:
