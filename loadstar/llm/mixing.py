@@ -18,20 +18,21 @@ from loadstar.llm.words import word_count
 #: the table of cells at 65 * 65 * 65 rows.
 VALUES = 64
 OTHERS = "(others)"
-#: First pattern that a text contains, by topic.
+#: Marks of each topic. A text belongs to the first topic of which it has a mark.
 TOPICS = {
-    "legal": r"(?i)\b(licen[cs]ed?|copyright|warranty)\b",
-    "contact": r"[\w.+-]+@[\w-]+\.\w+",
-    "table": r" \| [^|\n]+ \| ",
-    "web": r"(?i)https?://|<\w+[^>]*>",
+    "legal": ("icense", "ICENSE", "opyright", "OPYRIGHT"),
+    "contact": ("@",),
+    "table": (" | ",),
+    "web": ("http", "</"),
 }
 
 
 def topic(text: Column) -> Column:
-    """A coarse topic of a text: the first of :data:`TOPICS` that matches, else prose."""
+    """A coarse topic of a text by :data:`TOPICS`; prose if it has no mark."""
     out = F.lit("prose")
-    for name, pattern in reversed(TOPICS.items()):
-        out = F.when(text.rlike(pattern), name).otherwise(out)
+    for name, marks in reversed(TOPICS.items()):
+        for mark in marks:
+            out = F.when(F.contains(text, F.lit(mark)), name).otherwise(out)
     return out
 
 

@@ -25,10 +25,25 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 def word_count(text: Column) -> Column:
-    """Words of a text as a Spark expression; 0 for null."""
-    gaps = F.length(F.regexp_replace(text, r"[^\x20\x09-\x0D]+", "w"))
-    spaces = F.length(F.regexp_replace(text, r"[^\x20\x09-\x0D]+", ""))
-    return F.coalesce(gaps - spaces, F.lit(0)).cast("long")
+    """Words of a text; 0 for null."""
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.empty(0, np.int64), *(_words_in(part) for _, part in slices(texts))]))
+
+    return count(text.cast("string"))
+
+
+def _words_in(texts: pa.Array) -> np.ndarray:
+    offsets = _offsets(texts)
+    raw = texts.buffers()[2]
+    data = np.frombuffer(raw, np.uint8)[offsets[0]:offsets[-1]] if raw else np.empty(0, np.uint8)
+    edges = offsets - offsets[0]
+    inside = ~_IS_SPACE[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    firsts = edges[:-1][np.diff(edges) > 0]
+    begins[firsts] = inside[firsts]
+    return np.diff(np.searchsorted(np.flatnonzero(begins), edges))
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
