@@ -95,7 +95,8 @@ def default_buckets(df: DataFrame) -> int:
 def ordered_scan(df: DataFrame, order: Sequence[str], keys: Sequence[str] = (),
                  cum_sums: Sequence[str] = (), max_before: Sequence[str] = (),
                  previous: Sequence[str] = (), num_buckets: int | None = None,
-                 rn_col: str = "_rn", bounds: Sequence[float] | None = None) -> DataFrame:
+                 rn_col: str = "_rn", bounds: Sequence[float] | None = None,
+                 total_col: str | None = None, per_key: DataFrame | None = None) -> DataFrame:
     """Add per-row scan results in ``order`` within each key (the whole table when
     ``keys`` is empty).
 
@@ -104,7 +105,12 @@ def ordered_scan(df: DataFrame, order: Sequence[str], keys: Sequence[str] = (),
     * ``rn_col``: ordinal from 1;
     * ``<c>_cum``: running sum of ``c`` including the row (NULL counts as 0);
     * ``<c>_max_before``: greatest ``c`` over strictly earlier rows (NULL if none);
-    * ``<c>_prev``: ``c`` of the previous row (NULL for the first).
+    * ``<c>_prev``: ``c`` of the previous row (NULL for the first);
+    * ``total_col``: number of rows of the key, if a name is given;
+    * the columns of ``per_key``, a table with one row per key at most (NULL for
+      keys that it lacks).
+
+    The last two come through the summary, so rows of a hot key stay spread.
 
     ``order`` should be unique within a key for ordinals to be deterministic; the
     first order column decides the buckets. Pass ``bounds`` from
@@ -140,7 +146,12 @@ def ordered_scan(df: DataFrame, order: Sequence[str], keys: Sequence[str] = (),
         *[F.coalesce(F.sum(f"__os_bsum_{c}").over(earlier), F.lit(0)).alias(f"__os_psum_{c}") for c in cum_sums],
         *[F.max(f"__os_bmax_{c}").over(earlier).alias(f"__os_pmax_{c}") for c in max_before],
         *[F.lag(f"__os_blast_{c}").over(over_buckets).alias(f"__os_plast_{c}") for c in previous],
+        *([F.sum("__os_bcnt").over(Window.partitionBy(*keys)).alias(total_col)] if total_col else []),
     )
+    if per_key is not None:
+        extra = per_key.withColumnsRenamed({k: f"__os_key_{k}" for k in keys})
+        prefix = prefix.join(extra, [prefix[k].eqNullSafe(extra[f"__os_key_{k}"]) for k in keys], "left") \
+            .drop(*[f"__os_key_{k}" for k in keys])
     if keys:
         cond = [scanned[BUCKET] == prefix[BUCKET]] + [scanned[k].eqNullSafe(prefix[k]) for k in keys]
         joined = scanned.join(prefix, cond, "inner").drop(prefix[BUCKET], *[prefix[k] for k in keys])

@@ -47,11 +47,6 @@ def qty_totals(qty: str = "qty") -> list[Column]:
             F.count(F.lit(1)).alias("n_rows")]
 
 
-# Above this many windows per row, sliding count windows are computed from
-# running sums instead of copying each row into every window it belongs to.
-MAX_FANOUT = 8
-
-
 def count_windows(df: DataFrame, order: Sequence[str], size: int, slide: int | None = None,
                   keys: Sequence[str] = (), value: str = "qty", total_name: str = "total_qty",
                   full_only: bool = True, num_buckets: int | None = None) -> DataFrame:
@@ -65,35 +60,19 @@ def count_windows(df: DataFrame, order: Sequence[str], size: int, slide: int | N
     and the sum of ``value``.
     """
     slide = slide or size
-    if slide != size and -(-size // slide) > MAX_FANOUT:
-        return _count_windows_by_prefix(df, order, size, slide, keys, value, total_name, num_buckets)
+    if slide != size:
+        return _sliding_count_windows(df, order, size, slide, keys, value, total_name, num_buckets)
     first = order[0]
     numbered = ordered_scan(df, order, keys, num_buckets=num_buckets, rn_col="_i")
-    if slide == size:
-        members = numbered.withColumn("window_no", F.floor((F.col("_i") - 1) / size).cast("bigint") + 1)
-    else:
-        lo = F.ceil(F.col("_i") / slide).cast("bigint")
-        hi = F.floor((F.col("_i") + size - 1) / slide).cast("bigint")
-        members = (numbered.where(lo <= hi)
-                   .withColumn("window_no", F.explode(F.sequence(lo, hi))))
-        # Keep windows whose last row exists: k*slide <= N per key. N comes from
-        # counting the input, not from the numbered rows, so the scan is not redone.
-        if keys:
-            totals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            members = (members.join(totals, list(keys), "inner")
-                       .where(F.col("window_no") * slide <= F.col("_n")).drop("_n"))
-        else:
-            members = members.where(F.col("window_no") * slide <= F.lit(df.count()))
+    members = numbered.withColumn("window_no", F.floor((F.col("_i") - 1) / size).cast("bigint") + 1)
     out = members.groupBy(*keys, "window_no").agg(
         F.min(first).alias("first_seq"), F.max(first).alias("last_seq"),
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.col(value)).cast("bigint").alias(total_name))
-    if full_only and slide == size:
-        out = out.where(F.col("n_rows") == size)
-    return out
+    return out.where(F.col("n_rows") == size) if full_only else out
 
 
-def _count_windows_by_prefix(df: DataFrame, order: Sequence[str], size: int, slide: int,
+def _sliding_count_windows(df: DataFrame, order: Sequence[str], size: int, slide: int,
                              keys: Sequence[str], value: str, total_name: str,
                              num_buckets: int | None) -> DataFrame:
     """Sliding count windows from running sums: a window ending at row ``e``
@@ -125,14 +104,9 @@ def count_window_members(df: DataFrame, order: Sequence[str], size: int,
 
     A final window with fewer than ``size`` rows gives nothing.
     """
-    numbered = ordered_scan(df, order, keys, num_buckets=num_buckets, rn_col="_i")
+    numbered = ordered_scan(df, order, keys, num_buckets=num_buckets, rn_col="_i", total_col="_n")
     tagged = numbered.withColumn("window_no", F.floor((F.col("_i") - 1) / size).cast("bigint") + 1)
-    if keys:
-        n = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        tagged = tagged.join(n, list(keys)).where(F.col("window_no") * size <= F.col("_n")).drop("_n")
-    else:
-        tagged = tagged.where(F.col("window_no") * size <= F.lit(df.count()))
-    return tagged.drop("_i")
+    return tagged.where(F.col("window_no") * size <= F.col("_n")).drop("_i", "_n")
 
 
 def trigger_windows(df: DataFrame, order: Sequence[str], keys: Sequence[str], fires: Column,
