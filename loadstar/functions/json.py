@@ -27,12 +27,20 @@ def parse(text: Column) -> Column:
 def with_variant(df: DataFrame, text: str, name: str = "_v") -> DataFrame:
     """Add the parsed form of column ``text`` as ``name``, computed once per row.
 
+    The parser ignores whatever follows a complete value. The text is therefore
+    parsed as the first of two elements of an array: trailing text breaks the array
+    or changes its length, and gives NULL like all invalid JSON.
+
     The parse is produced by a one-row generator rather than a projection.
     Predicates on fields of the parsed value (for example a validation status)
     then stay above it, instead of being pushed below and repeating the parse
     in every condition.
     """
-    return df.select("*", F.inline(F.array(F.struct(parse(F.col(text)).alias(name)))))
+    pair = parse(F.concat(F.lit("["), F.col(text), F.lit(",1]")))
+    parsed = df.select("*", F.inline(F.array(F.struct(pair.alias("_pair")))))
+    whole = at(F.col("_pair"), "$[1]").isNotNull() & at(F.col("_pair"), "$[2]").isNull()
+    return parsed.select("*", F.inline(F.array(F.struct(F.when(whole, at(F.col("_pair"), "$[0]")).alias(name))))) \
+        .drop("_pair")
 
 
 def _json_path(path: str) -> str:
@@ -54,6 +62,11 @@ def is_container(k: Column) -> Column:
     return k.startswith("OBJECT") | k.startswith("ARRAY")
 
 
+def is_number(v: Column, path: str) -> Column:
+    k = kind(v, path)
+    return k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT", *INTEGER_KINDS)
+
+
 def root_is_object(v: Column, raw: Column) -> Column:
     """Whether parsed JSON text is an object, judged from its first character.
 
@@ -67,8 +80,10 @@ def root_text(v: Column, raw: Column) -> Column:
     """The JSON root as text: ``''`` for an object or array, NULL for JSON null or
     invalid text, else the scalar's text."""
     container = raw.rlike(r"\A\s*[\{\[]")
+    number = F.regexp_extract(raw, r"\A\s*(-?[0-9]\S*)\s*\z", 1)
     return (F.when(v.isNull(), F.lit(None).cast("string"))
              .when(container, F.lit(""))
+             .when(number != "", number)
              .otherwise(_scalar_text(v, F.schema_of_variant(v), "$")))
 
 
@@ -81,12 +96,22 @@ def _scalar_text(v: Column, k: Column, path: str) -> Column:
              .otherwise(F.try_variant_get(v, jp, "string")))
 
 
-def text_at(v: Column, path: str = "$") -> Column:
-    """Value at ``path`` as text, under the root-as-text rule for containers."""
+def text_at(v: Column, path: str = "$", raw: Column | None = None) -> Column:
+    """Value at ``path`` as text, under the root-as-text rule for containers.
+
+    With the ``raw`` JSON text, a number comes as it is written there, if the first
+    number under that name is the one at ``path``.
+    """
     k = kind(v, path)
+    scalar = _scalar_text(v, k, path)
+    if raw is not None:
+        name = path.rsplit(".", 1)[-1]
+        written = F.regexp_extract(raw, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+        same = written.try_cast("double") == F.try_variant_get(v, _json_path(path), "double")
+        scalar = F.when((k != "STRING") & same, written).otherwise(scalar)
     return (F.when(k.isNull() | (k == "VOID"), F.lit(None).cast("string"))
              .when(is_container(k), F.lit(""))
-             .otherwise(_scalar_text(v, k, path)))
+             .otherwise(scalar))
 
 
 def string_at(v: Column, path: str) -> Column:

@@ -91,7 +91,7 @@ def json_text(spark: SparkSession, base_dir: str) -> DataFrame:
     v = F.col("_v")
     return log.select(*mall_log.KEY_COLS, J.text_at(v, "event").alias("event"),
                       J.text_at(v, "device.os").alias("device_os"),
-                      J.text_at(v, "amount").alias("amount"))
+                      J.text_at(v, "amount", F.col("value")).alias("amount"))
 
 
 def json_decode(spark: SparkSession, base_dir: str) -> DataFrame:
