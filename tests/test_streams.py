@@ -1,4 +1,4 @@
-"""Stream jobs, run in two stream runs with a restart, against plain SQL."""
+"""Stream jobs, stopped and restarted between batches, against plain SQL."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,17 +60,15 @@ def test_retried_micro_batch_rewrites_same_output(spark):
 
     from loadstar.operators import windows
     from loadstar.session import new_work_dir
-    from loadstar.streaming.replay import TableReplay
+    from loadstar.streaming.replay import TableReplay, replay_all
     from loadstar.streaming.stateful import count_window_step, read_output, run_stateful
 
     rows = [(i, i % 3, (i * 7) % 11) for i in range(1, 301)]
     df = spark.createDataFrame(rows, "seq long, shop_id long, qty int")
     work = new_work_dir(spark, "retry-test")
     replay = TableReplay(spark, df, work, 100, ["seq"])
-    replay.stage()
-    replay.release()
     step = count_window_step(5, 5, "seq", "qty", keys=["shop_id"])
-    run_stateful(replay.stream(), step, work)
+    replay_all(replay, lambda: run_stateful(replay.stream(), step, work))
     commits = sorted(glob.glob(os.path.join(work.replace("file:", ""), "checkpoint", "commits", "[0-9]*")),
                      key=lambda p: int(os.path.basename(p)))
     assert len(commits) == replay.n_batches
@@ -114,3 +112,56 @@ def test_stream_sessions_do_not_overlap(spark, sf0001):
         assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
     ok = mall_log.valid_events(spark.read.parquet(f"{sf0001}/mall_log.parquet")).count()
     assert sum(r.n_events for r in out) <= ok
+
+
+def _replayed(spark, rows, schema, rows_per_batch, step, output):
+    from loadstar.session import new_work_dir
+    from loadstar.streaming.replay import TableReplay, replay_all
+    from loadstar.streaming.stateful import read_output, run_stateful
+    work = new_work_dir(spark, "small-stream")
+    replay = TableReplay(spark, spark.createDataFrame(rows, schema), work, rows_per_batch, ["seq"])
+    replay_all(replay, lambda: run_stateful(replay.stream(), step, work))
+    return work, replay, sorted(tuple(r) for r in read_output(spark, work, output).collect())
+
+
+def test_trigger_totals_survive_null_values_in_the_next_batch(spark):
+    from loadstar.streaming.stateful import trigger_step
+    rows = [(1, 7, "order", 10), (2, 7, "settle", None), (3, 7, "order", None), (4, 7, "settle", None)]
+    step = trigger_step(["shop"], "seq", lambda: F.col("kind") == "settle", "qty")
+    _, _, got = _replayed(spark, rows, "seq long, shop long, kind string, qty int", 1, step,
+                          "shop bigint, fire_seq bigint, n_rows bigint, total_qty bigint")
+    assert [r[:3] for r in got] == [(7, 2, 2), (7, 4, 2)]
+    assert [r[3] for r in got] == [10, None]
+
+
+def test_missing_state_stops_the_stream(spark):
+    import os
+
+    from loadstar.streaming.stateful import VersionedState, count_window_step
+    step = count_window_step(2, 2, "seq", "qty")
+    work, _, got = _replayed(spark, [(i, i) for i in range(1, 8)], "seq long, qty int", 3, step,
+                             "window_no bigint, first_seq bigint, last_seq bigint, n_rows bigint, total bigint")
+    assert got == [(1, 1, 2, 2, 3), (2, 3, 4, 2, 7), (3, 5, 6, 2, 11)]
+    state = VersionedState(spark, f"{work}/state")
+    last = state.path(2).replace("file:", "")
+    os.rename(last, f"{last}-gone")
+    with pytest.raises(FileNotFoundError):
+        state.read(3)
+
+
+def test_closed_windows_at_fixed_batch_boundaries(spark):
+    """Exact output of the five-minute windows for a small, made-up order stream."""
+    from loadstar.session import new_work_dir
+    minutes = [1, 3, 7, 22, 2, 40]  # the fifth record is late for its closed window
+    rows = [(i, i, m) for i, m in enumerate(minutes, 1)]
+    base = new_work_dir(spark, "orders")
+    (spark.createDataFrame(rows, "seq long, qty int, m int")
+     .select("seq", "qty", F.timestamp_seconds(F.col("m") * 60).alias("event_ts"))
+     .write.parquet(f"{base}/order_events.parquet"))
+    got = jobs.stream_window_append(spark, base, batch_rows=1).select(
+        F.unix_seconds("window_start") / 60, "n_rows", "total_qty").collect()
+    assert sorted(tuple(r) for r in got) == [(0, 2, 3), (5, 1, 3), (20, 1, 4)]
+
+
+def test_decoded_log_across_restarts_matches_sql(spark, sf001):
+    assert_same(jobs.mall_log_stream(spark, sf001), sf001, reports_sql.MALL_LOG_STREAM_SQL)
