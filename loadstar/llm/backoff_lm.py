@@ -33,6 +33,8 @@ from loadstar.llm.groups import stored
 from loadstar.llm.language import held_out
 from loadstar.llm.words import hash_words, mix, slices, split_words
 
+#: Text of a block. Larger blocks ask less often for the same n-grams.
+BLOCK_BYTES = 8 << 20
 #: Counts above this are taken as they are.
 DISCOUNTED = 5
 #: Tokens whose n-grams meet in one partition of the tables, about.
@@ -63,7 +65,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tokens of about 8 MB of text each: places in the block's sorted vocabulary."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        for first, part in slices(batch["text"]):
+        for first, part in slices(batch["text"], BLOCK_BYTES):
             counts, codes, vocabulary = split_words(part)
             hashes, places = np.unique(np.concatenate([_END, hash_words(vocabulary)]), return_inverse=True)
             ends = np.cumsum(counts)

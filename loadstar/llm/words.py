@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 SPACES = np.array([0x20, *range(0x09, 0x0E)], dtype=np.uint8)
 #: Texts are split in slices of about this size, to bound memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[SPACES] = True
