@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstar.llm.groups import stored
+from loadstar.llm.words import bound_batches
 
 #: Places in a profile, and the longest n-gram.
 PLACES, LONGEST = 400, 3
@@ -102,6 +103,7 @@ def learn_profiles(labelled: DataFrame) -> Profiles:
     Learns from all rows up to about :data:`SAMPLE_DOCS` for each language, and from
     an even sample of about that size beyond it, chosen by a hash of ``doc_id``.
     """
+    bound_batches(labelled.sparkSession)
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
@@ -142,6 +144,8 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     text if nothing was learned. The closest languages tie in favour of the first by
     name. Columns of the same names are replaced.
     """
+    bound_batches(docs.sparkSession)
+
     @F.pandas_udf("lang_pred string, score double")
     def classify(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([profiles.classify(t) for t in texts], columns=["lang_pred", "score"])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstar.llm.groups import components, per_tile, stored, tiled
-from loadstar.llm.words import hash_words, mix, slices, split_words
+from loadstar.llm.words import bound_batches, hash_words, mix, slices, split_words
 
 BANDS, ROWS = 25, 5
 SAMPLES = BANDS * ROWS
@@ -127,6 +127,15 @@ def _edges(ids: np.ndarray, label: np.ndarray) -> pa.Table | None:
     return pa.table({"a": ids[moved], "b": ids[label[moved]]}) if len(moved) else None
 
 
+def _joined(sets: pa.ChunkedArray) -> np.ndarray:
+    """The shingles of all sets, one set after the other."""
+    parts = []
+    for chunk in sets.cast(pa.large_binary()).chunks:
+        edges = np.frombuffer(chunk.buffers()[1], np.int64)[chunk.offset:chunk.offset + len(chunk) + 1]
+        parts.append(np.frombuffer(chunk.buffers()[2], np.uint8)[edges[0]:edges[-1]].view(np.uint64))
+    return np.concatenate(parts)
+
+
 def _most_bits(similarity: float) -> int:
     """Differing sketch bits up to which a pair may have the similarity."""
     lowest = similarity - MARGIN * math.sqrt(similarity * (1 - similarity) / SAMPLES)
@@ -144,6 +153,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     in the component of any of them. A row without ``doc_id`` has no component and
     is kept.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = stored(docs.mapInArrow(
         lambda batches: _signatures(batches, width),
@@ -184,8 +194,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
 
     def confirm(tile: pa.Table) -> pa.Table | None:
         ids, sizes = tile["doc_id"].to_numpy(), tile["n_shingles"].to_numpy()
-        values = np.frombuffer(b"".join(tile["shingles"].to_pylist()), np.uint64)
-        known, codes = np.unique(values, return_inverse=True)
+        values = _joined(tile["shingles"])
+        known = np.unique(values)
+        codes = np.searchsorted(known, values).astype(np.int32)
+        del values
         ends = np.cumsum(sizes)
         marked = np.zeros(len(known), bool)
         rows = {"of": None}

@@ -11,12 +11,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACES = np.array([0x20, *range(0x09, 0x0E)], dtype=np.uint8)
 #: Texts are split in slices of about this size, to bound memory.
 SLICE_BYTES = 4 << 20
+#: Size of the Arrow batches in which texts reach a worker.
+BATCH_BYTES = 8 << 20
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[SPACES] = True
@@ -24,6 +26,11 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Cut the session's Arrow batches by size: thousands of long texts would fill a worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def word_count(text: Column) -> Column:
     """Words of a text; 0 for null."""
     @F.arrow_udf("long")
