@@ -2,8 +2,9 @@
 
     python -m loadstar JOB BASE_DIR [--master URL] [--checkpoint-dir DIR]
                        [--show N | --output PATH]
+    python -m loadstar load TABLE TARGET --url JDBC_URL --load-date DAY [...]
 
-JOB is the name of a job in :mod:`loadstar.plans.reports`,
+The second form loads a database table into a warehouse table. In the first, JOB is the name of a job in :mod:`loadstar.plans.reports`,
 :mod:`loadstar.plans.warehouse` or :mod:`loadstar.streaming.jobs`; BASE_DIR
 holds the tables as ``<table>.parquet``. Without ``--output`` the first rows
 are shown; with it the whole result is written as Parquet.
@@ -13,10 +14,15 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
+import sys
 from collections.abc import Callable
+from pathlib import Path
 
+from loadstar.operators import ingest
 from loadstar.plans import reports, warehouse
 from loadstar.session import build_session
+from loadstar.sources import jdbc
 from loadstar.streaming import jobs as stream_jobs
 
 
@@ -33,7 +39,39 @@ def available_jobs() -> dict[str, Callable]:
     return found
 
 
+def load(argv: list[str]) -> None:
+    """Load a database table into a warehouse table, whole or by its cursor."""
+    parser = argparse.ArgumentParser(prog="python -m loadstar load", description=load.__doc__)
+    parser.add_argument("table", help="table of the source database")
+    parser.add_argument("target", help="warehouse table, such as ods.ods_order_master")
+    parser.add_argument("--url", required=True, help="JDBC address of the source database")
+    parser.add_argument("--properties", help="JSON file with reader options: user, password, driver")
+    parser.add_argument("--load-date", required=True, help="yyyyMMdd; a snapshot takes rows changed before it")
+    parser.add_argument("--mode", choices=("incremental", "any-column", "snapshot"), default="incremental")
+    parser.add_argument("--time-cols", nargs="+", default=["modified_time"])
+    parser.add_argument("--key", default="id", help="numeric column that splits the scan")
+    parser.add_argument("--quote", default='"', help="the database's quote for column names")
+    parser.add_argument("--master", default=None)
+    args = parser.parse_args(argv)
+
+    spark = build_session(args.master)
+    properties = json.loads(Path(args.properties).read_text()) if args.properties else None
+    source = jdbc.scan(spark, args.url, args.table, args.key, properties=properties, quote=args.quote)
+    if args.mode == "snapshot":
+        n_rows = ingest.snapshot_load(source, args.target, args.load_date, args.time_cols).count()
+    elif args.mode == "incremental" and len(args.time_cols) == 1:
+        n_rows = ingest.incremental_load(source, args.target, args.load_date, args.time_cols[0]).n_rows
+    else:
+        n_rows = ingest.incremental_load_columns(source, args.target, args.load_date, args.time_cols,
+                                                 any_column=args.mode == "any-column").n_rows
+    print(f"{args.target}: {n_rows} rows loaded")
+
+
 def main(argv: list[str] | None = None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["load"]:
+        load(argv[1:])
+        return
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="python -m loadstar", description="Run one loadstar job.")
     parser.add_argument("job", choices=sorted(jobs))

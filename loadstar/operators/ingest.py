@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadstar.sources import tables
@@ -108,7 +108,7 @@ def stamp(df: DataFrame, load_date: str, col: str = LOAD_DATE_COL) -> DataFrame:
 
 @dataclass
 class LoadResult:
-    """Outcome of one load: the cursor used, the rows written and their count."""
+    """Outcome of one load: the cursor used, the rows written (read from the target) and their count."""
 
     table: str
     cursor: str | None
@@ -143,7 +143,7 @@ def incremental_load(source: DataFrame, target: str, load_date: str,
     spark = source.sparkSession
     cursor = read_cursor(target_or_none(spark, target), [time_col])
     rows = stamp(source.where(after_cursor(time_col, cursor)), load_date, partition_col)
-    return _append(rows, target, cursor, partition_col)
+    return _append(rows, target, cursor, partition_col, load_date)
 
 
 def incremental_load_columns(source: DataFrame, target: str, upper: str,
@@ -161,18 +161,32 @@ def incremental_load_columns(source: DataFrame, target: str, upper: str,
     cursor = read_cursor(target_or_none(spark, target), time_cols)
     cond = any_newer(time_cols, cursor, upper) if any_column else all_between(time_cols, cursor, upper)
     rows = stamp(source.where(cond), upper, partition_col)
-    return _append(rows, target, cursor, partition_col)
-
-
-def _append(rows: DataFrame, target: str, cursor: str | None, partition_col: str) -> LoadResult:
-    # The count scans only the filtered time columns of the increment; the
-    # cursor is a literal, so the count and the write select the same rows.
-    n_rows = rows.count()
-    # A day's changes are spread thinly over every source split; rebalancing
-    # lets adaptive execution pack them into files of the advisory size instead
-    # of one small file per split.
-    tables.append_partitioned(rows.hint("rebalance"), target, [partition_col])
-    return LoadResult(target, cursor, rows, n_rows)
+    return _append(rows, target, cursor, partition_col, upper)
+
+
+def _append(rows: DataFrame, target: str, cursor: str | None, partition_col: str, load_date: str) -> LoadResult:
+    spark = rows.sparkSession
+    before = target_or_none(spark, target)
+    earlier = [] if before is None else [
+        path.rsplit("/", 1)[-1] for path in before.where(F.col(partition_col) == load_date).inputFiles()]
+    n_rows = append_counted(rows, target, partition_col, F.count(F.lit(1)).alias("n_rows"))["n_rows"]
+    written = spark.table(target).where(F.col(partition_col) == load_date)
+    if earlier:  # a second load on the same date
+        written = written.where(~F.col("_metadata.file_name").isin(earlier))
+    return LoadResult(target, cursor, written, n_rows)
+
+
+def append_counted(rows: DataFrame, target: str, partition_col: str, *measures: Column) -> dict:
+    """Append rows and return ``measures`` of them, taken while they are written.
+
+    The source is read once, so the measures hold for the written rows even if it
+    changes meanwhile. A day's changes are spread thinly over every source split;
+    rebalancing lets adaptive execution pack them into files of the advisory size.
+    """
+    seen = Observation()
+    # Behind the shuffle, a task that runs again isn't counted twice.
+    tables.append_partitioned(rows.hint("rebalance").observe(seen, *measures), target, [partition_col])
+    return seen.get
 
 
 def pending_rows(source: DataFrame, target: DataFrame | None,

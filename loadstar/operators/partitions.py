@@ -73,8 +73,13 @@ def create_partitioned(spark: SparkSession, table: str, columns: str,
 
 
 def load_partitions(rows: DataFrame, table: str) -> None:
-    """Add parsed rows to the partitions their partition columns name."""
-    tables.append_partitioned(rows, table, spark_partition_cols(rows.sparkSession, table))
+    """Add parsed rows to the partitions their partition columns name.
+
+    Rows are rebalanced by partition first, so that not every task writes a small
+    file into every partition.
+    """
+    levels = spark_partition_cols(rows.sparkSession, table)
+    tables.append_partitioned(rows.hint("rebalance", *levels), table, levels)
 
 
 def spark_partition_cols(spark: SparkSession, table: str) -> list[str]:

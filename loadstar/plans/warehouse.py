@@ -81,8 +81,8 @@ def daily_increment_replay(spark: SparkSession, base_dir: str, start: str = "202
     day sees only what had changed by then. The cursor is read from the target
     once, after the snapshot; as this job is the table's only writer, each later
     cursor is the greater of the previous one and the newest day just appended,
-    which comes from the same small aggregate that counts the day's rows, so the
-    growing target is not scanned again every day.
+    which is measured while the day's rows are written, so neither the source nor
+    the growing target is scanned again for it.
     """
     from loadstar.functions.dates import shift_day
     db = _db(spark, database)
@@ -95,8 +95,8 @@ def daily_increment_replay(spark: SparkSession, base_dir: str, start: str = "202
         day = shift_day(start, k - 1)
         cond = ingest.after_cursor("modified_time", cursor) & (F.col("modified_time") <= F.lit(day))
         rows = ingest.stamp(source.where(cond), day)
-        stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max("modified_time").alias("newest")).first()
-        tables.append_partitioned(rows.hint("rebalance"), target, [LOAD_DATE_COL])
+        stats = ingest.append_counted(rows, target, LOAD_DATE_COL, F.count(F.lit(1)).alias("n"),
+                                      F.max("modified_time").alias("newest"))
         report.append((k, day, cursor, stats["n"]))
         if stats["newest"] is not None and (cursor is None or stats["newest"] > cursor):
             cursor = stats["newest"]
@@ -199,7 +199,7 @@ def visit_lines_validate(spark: SparkSession, base_dir: str, database: str | Non
     checked = partitions.strict_lines(read_table(spark, base_dir, "visit_lines"))
     checked = checked.withColumn("line", F.when(F.col("status") != "ok", F.col("line"))).checkpoint(eager=True)
     good = checked.where(F.col("status") == "ok")
-    (good.select("file_path", "line_no", "id", "name", "location", "day", "hour")
+    (good.select("file_path", "line_no", "id", "name", "location", "day", "hour").hint("rebalance", "day", "hour")
      .write.mode("overwrite").partitionBy("day", "hour").saveAsTable(f"{db}.visits_clean"))
     (checked.where(F.col("status") != "ok").select("file_path", "line_no", "line", "status", "day", "hour")
      .write.mode("overwrite").saveAsTable(f"{db}.visits_quarantine"))

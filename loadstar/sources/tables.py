@@ -45,11 +45,9 @@ def append_partitioned(df: DataFrame, table: str, partition_cols: Sequence[str])
     """
     spark = df.sparkSession
     df = _ordered(df, partition_cols)
-    if table_exists(spark, table):
-        target_cols = spark.table(table).columns
-        df.select(*target_cols).write.mode("append").insertInto(table)
-    else:
-        df.write.mode("append").partitionBy(*partition_cols).saveAsTable(table)
+    if not table_exists(spark, table):
+        spark.createDataFrame([], df.schema).write.partitionBy(*partition_cols).saveAsTable(table)
+    df.select(*spark.table(table).columns).write.mode("append").insertInto(table)
 
 
 def overwrite_table(df: DataFrame, table: str, partition_cols: Sequence[str] = (),
@@ -57,9 +55,10 @@ def overwrite_table(df: DataFrame, table: str, partition_cols: Sequence[str] = (
     """Replace a whole table: every earlier partition is removed.
 
     The rows are first written to a staging table beside the target. Only after
-    that write has succeeded is the old table dropped and the staging table
-    renamed into its place, so a failed job leaves the old table as it was, and
-    ``df`` may read the table it replaces. The result is a managed table of the
+    that write has succeeded is the old table renamed away and the staging table
+    renamed into its place. If that fails, the old table gets its name back; it is
+    dropped last. So a failed job leaves the old table as it was, and ``df`` may
+    read the table it replaces. The result is a managed table of the
     target's database (an external target's files are left where they were).
     ``bucket_by=(n, column)`` stores the table in ``n`` buckets sorted by
     ``column``, so later joins and merges on that column read it without a
@@ -74,12 +73,25 @@ def overwrite_table(df: DataFrame, table: str, partition_cols: Sequence[str] = (
     if bucket_by:
         writer = writer.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
     writer.saveAsTable(staging)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
-    if partition_cols:
+    if not table_exists(spark, table):
+        rename_table(spark, staging, table)
+        return
+    old = f"{staging}_old"
+    rename_table(spark, table, old)
+    try:
+        rename_table(spark, staging, table)
+    except Exception:
+        rename_table(spark, old, table)
+        raise
+    spark.sql(f"DROP TABLE {old}")
+
+
+def rename_table(spark: SparkSession, table: str, name: str) -> None:
+    spark.sql(f"ALTER TABLE {table} RENAME TO {name}")
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
         # Some catalogs move the table folder on rename but keep partition
         # entries pointing at the old one; resync them from the folder.
-        spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
 
 
 def overwrite_partitions(df: DataFrame, table: str) -> None:

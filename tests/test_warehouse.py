@@ -2,8 +2,10 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
+from loadstar import cli
 from loadstar.operators import generate, ingest, partitions, versions
 from loadstar.plans.warehouse import fresh_database
 from loadstar.sources import jdbc, tables
@@ -40,6 +42,48 @@ def test_overwrite_drops_every_old_partition(spark):
     assert [tuple(r) for r in spark.table(t).collect()] == [(2, "B", "y", "20241118")]
 
 
+def test_failed_swap_leaves_the_old_table(spark, monkeypatch):
+    db = fresh_database(spark, "swap_test")
+    t = f"{db}.t"
+    tables.overwrite_table(ingest.stamp(orders(spark, [(1, "a", "x")]), "20241101"), t, ["etl_date"])
+    rename = tables.rename_table
+
+    def fail_for_new_table(session, table, name):
+        if name == t and not table.endswith("_old"):
+            raise RuntimeError("no rename")
+        rename(session, table, name)
+
+    monkeypatch.setattr(tables, "rename_table", fail_for_new_table)
+    with pytest.raises(RuntimeError):
+        tables.overwrite_table(ingest.stamp(orders(spark, [(2, "b", "y")]), "20241118"), t, ["etl_date"])
+    assert [tuple(r) for r in spark.table(t).collect()] == [(1, "a", "x", "20241101")]
+
+
+def test_load_reports_what_it_wrote(spark):
+    t = f"{fresh_database(spark, 'count_test')}.t"
+    first = ingest.incremental_load(orders(spark, [(1, "a", "20241101"), (2, "b", None)]), t, "20241118")
+    assert (first.cursor, first.n_rows) == (None, 1)
+    # A second load on the same date, with a repeated row, and one without new rows.
+    again = orders(spark, [(1, "a", "20241101"), (3, "c", "20241102"), (3, "c", "20241102")])
+    second = ingest.incremental_load(again, t, "20241118")
+    assert (second.cursor, second.n_rows) == ("20241101", 2)
+    assert [tuple(r) for r in second.rows.collect()] == [(3, "c", "20241102", "20241118")] * 2
+    third = ingest.incremental_load(again, t, "20241118")
+    assert third.n_rows == 0 and third.rows.isEmpty() and spark.table(t).count() == 3
+
+
+def test_command_line_loads_a_database_table(spark, capsys):
+    url = f"jdbc:derby:memory:load_{uuid.uuid4().hex[:8]};create=true"
+    jdbc.overwrite(orders(spark, [(1, "a", "20241101"), (2, "b", "20241109")]), url, "ORDERS",
+                   column_types="modified_time VARCHAR(8)")
+    t = f"{fresh_database(spark, 'cli_test')}.ods_orders"
+    cli.main(["load", "ORDERS", t, "--url", url, "--load-date", "20241105", "--mode", "snapshot"])
+    cli.main(["load", "ORDERS", t, "--url", url, "--load-date", "20241118"])
+    assert capsys.readouterr().out.count("1 rows loaded") == 2
+    assert sorted(tuple(r) for r in spark.table(t).collect()) == [
+        (1, "a", "20241101", "20241105"), (2, "b", "20241109", "20241118")]
+
+
 def test_snapshot_is_repeatable(spark):
     db = fresh_database(spark, "snapshot_test")
     src = orders(spark, [(1, " A ", "20241109"), (2, "b", "2024-11-05"), (3, "c", "20241110"), (4, None, None)])
