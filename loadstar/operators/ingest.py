@@ -146,6 +146,21 @@ def incremental_load(source: DataFrame, target: str, load_date: str,
     return _append(rows, target, cursor, partition_col, load_date)
 
 
+def redo_load(source: DataFrame, target: str, load_date: str, time_col: str = "modified_time",
+              partition_col: str = LOAD_DATE_COL) -> LoadResult:
+    """Undo a failed or partial load and every later one, then load again.
+
+    Partitions of the managed table ``target`` from ``load_date`` on are dropped and
+    earlier ones stay untouched. The cursor comes from what remains, so one load brings
+    back all changes since. If this fails halfway, run it again.
+    """
+    spark = source.sparkSession
+    late = spark.table(target).where(F.col(partition_col) >= load_date).select(partition_col).distinct()
+    for row in late.collect():  # load days
+        tables.drop_partition(spark, target, {partition_col: row[0]})
+    return incremental_load(source, target, load_date, time_col, partition_col)
+
+
 def incremental_load_columns(source: DataFrame, target: str, upper: str,
                              time_cols: Sequence[str] = ("get_time", "used_time", "pay_time"),
                              any_column: bool = False,

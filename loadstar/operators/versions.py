@@ -103,3 +103,35 @@ def load_gaps(source: DataFrame, target: DataFrame, cursor: str | None, key: str
             .where(F.col("_days").isNull() | ~F.array_contains(F.col("_days"), F.col(time_col)))
             .select(key, time_col, F.lit(cursor).alias("cursor"), F.col("_days").isNotNull().alias("in_target")))
 
+
+def version_history(current: DataFrame, updates: DataFrame, load_date: str, key: str = "id",
+                    time_col: str = "modified_time", load_col: str = LOAD_DATE_COL) -> DataFrame:
+    """Every version of every key with ``valid_to``, the change day that ended it.
+
+    Candidates are those of :func:`merge_latest`. Rows with one key and change day are
+    one version, and of these the latest load is kept (then the row that sorts first).
+    A version without a change day comes first. The last version has no ``valid_to``.
+    """
+    fresh = stamp(updates.where(F.col(time_col).isNotNull()), load_date, load_col)
+    candidates = current.unionByName(fresh.select(*current.columns))
+    one_each = Window.partitionBy(key, time_col).orderBy(
+        F.col(load_col).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in current.columns])
+    # Repeats are dropped before the rows of a key meet, so few are left of a hot one.
+    kept = candidates.withColumn("_v", F.row_number().over(one_each)).where(F.col("_v") == 1).drop("_v")
+    by_time = Window.partitionBy(key).orderBy(F.col(time_col).asc_nulls_first())
+    return kept.withColumn("valid_to", F.lead(time_col).over(by_time))
+
+
+def order_lines_wide(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The latest version of each order line beside the latest version of its order.
+
+    They meet on ``order_sn`` as it is written. If several orders share it, the one with
+    the smallest id counts; a line without an order has NULL in the order's columns.
+    """
+    order_cols = ("customer_id", "city", "order_status", "create_time")
+    by_sn = (latest_versions(orders).where(F.col("order_sn").isNotNull()).groupBy("order_sn")
+             .agg(F.min(F.struct(F.col("id").alias("order_id"), *order_cols)).alias("_o")))
+    return (latest_versions(lines).join(by_sn, "order_sn", "left")
+            .select(F.col("id").alias("line_id"), "order_sn", "product_id", "product_name", "product_cnt",
+                    "product_price", (F.col("product_cnt") * F.col("product_price")).alias("line_amount"),
+                    "_o.order_id", *[f"_o.{c}" for c in order_cols]))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadstar.functions import dates, json as J, text
 from loadstar.functions.eventtime import lag_millis, millis_to_timestamp
-from loadstar.operators import ingest, mall_log, sketches, versions, watermark, windows
+from loadstar.operators import funnel, ingest, mall_log, sketches, versions, watermark, windows
 from loadstar.sources.tables import read_table
 
 ORDER_COLS = ["id", "order_sn", "customer_id", "name", "city", "order_status", "order_money",
@@ -271,6 +271,14 @@ def user_sessions(spark: SparkSession, base_dir: str, gap: str = "30 minutes") -
                     F.col("n_rows").alias("n_events"), "n_orders")
 
 
+def purchase_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users that went from a page view to the cart, an order and payment, by first day."""
+    steps = {"viewed": "page_view", "carted": "add_cart", "ordered": "order", "paid": "pay"}
+    ok = mall_log.valid_events(_log(spark, base_dir)).where(F.col("event").isin(*steps.values()))
+    # Each step reads the events again; parse the log once.
+    return funnel.funnel(ok.select("user_id", "event", "event_time").checkpoint(eager=True), steps)
+
+
 def hourly_active_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct users per event-time hour."""
     ok = mall_log.valid_events(_log(spark, base_dir))

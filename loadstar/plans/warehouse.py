@@ -112,6 +112,24 @@ def merge_latest_orders(spark: SparkSession, base_dir: str, load_date: str = "20
                                  load_date, f"{db}.order_master_current")
 
 
+def order_history(spark: SparkSession, base_dir: str, load_date: str = "20241118",
+                  database: str | None = None) -> DataFrame:
+    """History table of orders: every version, and until when it held."""
+    target = f"{_db(spark, database)}.order_history"
+    history = versions.version_history(read_table(spark, base_dir, "ods_order_master"),
+                                       read_table(spark, base_dir, "order_master"), load_date)
+    tables.overwrite_table(history, target)
+    return spark.table(target)
+
+
+def order_wide_table(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
+    """Report table of order lines, each with its order's customer, city and status."""
+    target = f"{_db(spark, database)}.order_wide"
+    tables.overwrite_table(versions.order_lines_wide(read_table(spark, base_dir, "ods_order_detail"),
+                                                     read_table(spark, base_dir, "ods_order_master")), target)
+    return spark.table(target)
+
+
 def create_insert(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
     """Create a plain (unpartitioned) table by DDL and fill it with ``INSERT ... SELECT``."""
     db = _db(spark, database)

@@ -93,3 +93,35 @@ SELECT CAST(step AS INTEGER) AS step, day AS etl_date, cursor_before,
        END AS n_rows
 FROM s
 """
+
+_SMALLEST_ORDER = """id, order_sn NULLS FIRST, customer_id NULLS FIRST, name NULLS FIRST, city NULLS FIRST,
+    order_status NULLS FIRST, order_money NULLS FIRST, shipping_fee NULLS FIRST, create_time NULLS FIRST"""
+
+ORDER_HISTORY_SQL = f"""
+WITH c AS (
+  SELECT * FROM ods_order_master
+  UNION ALL
+  SELECT *, '20241118' AS etl_date FROM order_master WHERE modified_time IS NOT NULL),
+v AS (
+  SELECT *, row_number() OVER (PARTITION BY id, modified_time
+                               ORDER BY etl_date DESC NULLS LAST, {_SMALLEST_ORDER}) AS rn FROM c)
+SELECT * EXCLUDE (rn), lead(modified_time) OVER (PARTITION BY id ORDER BY modified_time NULLS FIRST) AS valid_to
+FROM v WHERE rn = 1
+"""
+
+ORDER_WIDE_TABLE_SQL = f"""
+WITH o AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY modified_time DESC NULLS LAST, etl_date DESC NULLS LAST,
+                                 {_SMALLEST_ORDER}) AS rn FROM ods_order_master) WHERE rn = 1),
+l AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY modified_time DESC NULLS LAST, etl_date DESC NULLS LAST,
+        order_sn NULLS FIRST, product_id NULLS FIRST, product_name NULLS FIRST, product_cnt NULLS FIRST,
+        product_price NULLS FIRST) AS rn FROM ods_order_detail) WHERE rn = 1)
+SELECT l.id AS line_id, l.order_sn, l.product_id, l.product_name, l.product_cnt, l.product_price,
+       l.product_cnt * l.product_price AS line_amount, o.id AS order_id, o.customer_id, o.city, o.order_status,
+       o.create_time
+FROM l LEFT JOIN o ON o.order_sn = l.order_sn
+  AND o.id = (SELECT min(id) FROM o AS same WHERE same.order_sn = l.order_sn)
+"""

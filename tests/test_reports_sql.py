@@ -37,6 +37,7 @@ CASES = [
     ("json_text", reports.json_text, reports_sql.JSON_TEXT_SQL),
     ("json_decode", reports.json_decode, reports_sql.JSON_DECODE_SQL),
     ("user_sessions", reports.user_sessions, reports_sql.USER_SESSIONS_SQL),
+    ("purchase_funnel", reports.purchase_funnel, reports_sql.PURCHASE_FUNNEL_SQL),
     ("hourly_top_pages", reports.hourly_top_pages, reports_sql.HOURLY_TOP_PAGES_SQL),
     ("window_aggregate_process", reports.window_aggregate_process, reports_sql.WINDOW_AGGREGATE_PROCESS_SQL),
     ("mall_log_route_facts", reports.mall_log_route_facts, reports_sql.MALL_LOG_ROUTE_FACTS_SQL),

@@ -1,9 +1,13 @@
 """Stream jobs, stopped and restarted between batches, against plain SQL."""
 
+import datetime as dt
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from loadstar.plans import reports_sql
+from loadstar.sources.topic import read_topic
 from loadstar.streaming import jobs
 from tests.compare import assert_same
 
@@ -20,6 +24,8 @@ CASES = [
      reports_sql.STREAM_WINDOW_COMPLETE_SQL),
     ("stream_dedupe_mall_log", lambda s, d: jobs.stream_dedupe_mall_log(s, d, batch_rows=3000),
      reports_sql.STREAM_DEDUPE_MALL_LOG_SQL),
+    ("live_sales_totals", lambda s, d: jobs.live_sales_totals(s, d, batch_rows=3000),
+     reports_sql.LIVE_SALES_TOTALS_SQL),
     ("line_log_ingest", lambda s, d: jobs.line_log_ingest(s, d, batch_rows=1000),
      reports_sql.LINE_LOG_INGEST_SQL),
 ]
@@ -165,3 +171,52 @@ def test_closed_windows_at_fixed_batch_boundaries(spark):
 
 def test_decoded_log_across_restarts_matches_sql(spark, sf001):
     assert_same(jobs.mall_log_stream(spark, sf001), sf001, reports_sql.MALL_LOG_STREAM_SQL)
+
+
+def test_sessions_close_behind_the_watermark(spark, tmp_path):
+    # Made-up log: two records a batch; the last batch brings one for a session long closed.
+    def record(i, user, hour, minute, event="page_view"):
+        ms = (hour * 60 + minute) * 60_000
+        return (0, i, dt.datetime(2024, 1, 1, 0, i), "k", f'{{"event":"{event}","user_id":{user},"ts":{ms}}}')
+
+    rows = [record(0, 1, 0, 0), record(1, 1, 0, 10, "order"), record(2, 2, 3, 0), record(3, 2, 3, 5),
+            record(4, 2, 9, 0), record(5, 1, 0, 20)]
+    spark.createDataFrame(rows, "log_partition int, log_offset long, log_ts timestamp, log_key string, value string") \
+        .write.parquet(str(tmp_path / "mall_log.parquet"))
+    out = jobs.stream_session_users(spark, str(tmp_path), batch_rows=2)
+    minutes = (F.unix_seconds("session_start") / 60).cast("int"), (F.unix_seconds("session_end") / 60).cast("int")
+    got = out.select("user_id", *minutes, "n_events", "n_orders").collect()
+    assert sorted(tuple(r) for r in got) == [(1, 0, 40, 2, 1), (2, 180, 215, 2, 0)]
+
+
+def test_windows_close_behind_the_watermark(spark, tmp_path):
+    # Made-up orders by minute of event time, two a batch: 3 is in time, 1 is not.
+    rows = [(i, dt.datetime(2024, 1, 1, m // 60, m % 60), 2 ** i) for i, m in enumerate([0, 4, 60, 3, 180, 1])]
+    spark.createDataFrame(rows, "seq long, event_ts timestamp, qty int") \
+        .write.parquet(str(tmp_path / "order_events.parquet"))
+    out = jobs.stream_window_append(spark, str(tmp_path), batch_rows=2).orderBy("window_start")
+    assert [(r.n_rows, r.total_qty) for r in out.collect()] == [(3, 1 + 2 + 8), (1, 4)]
+
+
+def test_topic_is_read_from_its_start(spark):
+    class Reader:
+        """Stands in for the stream reader and keeps what it is asked for."""
+
+        def __init__(self):
+            self.options = {}
+
+        def format(self, name):
+            self.options["format"] = name
+            return self
+
+        def option(self, name, value):
+            self.options[name] = value
+            return self
+
+        def load(self):
+            return spark.createDataFrame([], "partition int, offset long, timestamp timestamp, key binary, value binary")
+
+    reader = Reader()
+    read_topic(SimpleNamespace(readStream=reader), "b1:9092,b2:9092", "mall_log", "reports")
+    assert reader.options == {"format": "kafka", "kafka.bootstrap.servers": "b1:9092,b2:9092", "subscribe": "mall_log",
+                              "startingOffsets": "earliest", "kafka.group.id": "reports"}

@@ -84,6 +84,64 @@ def test_command_line_loads_a_database_table(spark, capsys):
         (1, "a", "20241101", "20241105"), (2, "b", "20241109", "20241118")]
 
 
+def test_redo_replaces_a_failed_load_and_later_ones(spark):
+    t = f"{fresh_database(spark, 'redo_test')}.t"
+    for day in ("20241101", "20241103", "20241105"):
+        rows = orders(spark, [(1, f"old {day}", day)] * 2)
+        tables.append_partitioned(ingest.stamp(rows, day), t, ["etl_date"])
+    source = orders(spark, [(1, "seen", "20241101"), (2, "lost", "20241102"), (3, "new", "20241107"), (4, "no day", None)])
+    want = [(1, "old 20241101", "20241101", "20241101")] * 2 + [
+        (2, "lost", "20241102", "20241103"), (3, "new", "20241107", "20241103")]
+    for _ in range(2):
+        assert ingest.redo_load(source, t, "20241103").n_rows == 2
+        assert sorted(tuple(r) for r in spark.table(t).collect()) == want
+    # Without an earlier partition, every row with a change day is loaded.
+    assert ingest.redo_load(source, t, "20241101").n_rows == 3 and spark.table(t).count() == 3
+
+
+def test_command_line_fills_a_warehouse_database(spark, capsys):
+    # Made-up source rows: one before the cutoff, one after, one without days.
+    url = f"jdbc:derby:memory:fill_{uuid.uuid4().hex[:8]};create=true"
+    for name in ("order_master", "order_detail"):
+        jdbc.overwrite(orders(spark, [(1, "a", "20241101"), (2, "b", "20241109")]), url, name,
+                       column_types="modified_time VARCHAR(8)")
+    coupons = spark.createDataFrame([(1, *["20241101"] * 3), (2, *["20241109"] * 3)],
+                                    "id long, get_time string, used_time string, pay_time string")
+    jdbc.overwrite(coupons, url, "coupon_use",
+                   column_types="get_time VARCHAR(8), used_time VARCHAR(8), pay_time VARCHAR(8)")
+    db = fresh_database(spark, "fill_test")
+    cli.main(["fill", db, "--url", url, "--cutoff", "20241105", "--run-date", "20241118"])
+    shown = [[c.strip() for c in line.split("|")[1:-1]] for line in capsys.readouterr().out.splitlines() if "2024" in line]
+    assert sorted(shown) == sorted([
+        *[[t, "20241105", "1", "NULL"] for t in ("order_master", "order_detail", "coupon_use")],
+        *[[t, "20241118", "1", "20241101"] for t in ("order_master", "order_detail")],
+        ["coupon_use", "20241118", "2", "20241101"]])  # the cursor's own day is taken again
+    assert spark.table(f"{db}.order_master").count() == 2
+
+
+def test_funnel_follows_each_user_in_order(spark):
+    import random
+    from loadstar.operators.funnel import funnel
+    chance = random.Random(3)
+    names = ["view", "cart", "order", "other"]
+    rows = [(chance.choice([1, 1, 1, *range(2, 30), None]), chance.choice(names), chance.randrange(4 * 86_400) // 7200 * 7200)
+            for _ in range(400)] + [(1, "view", None), (None, "view", 5)]
+    events = spark.createDataFrame(rows * 2, "user_id int, event string, s long").withColumn(
+        "event_time", F.timestamp_seconds("s"))
+    want = {}
+    for user in range(1, 30):
+        at, depth = -1, 0
+        for name in names[:3]:
+            later = [s for u, e, s in rows if u == user and e == name and s is not None and s >= at]
+            if not later:
+                break
+            at, depth = min(later), depth + 1
+            day = at // 86_400 if depth == 1 else day
+            want.setdefault(f"1970010{day + 1}", [0, 0, 0])[depth - 1] += 1
+    got = funnel(events, {"viewed": "view", "carted": "cart", "ordered": "order"}).collect()
+    assert {r.cohort_day: list(r)[1:] for r in got} == want
+
+
 def test_snapshot_is_repeatable(spark):
     db = fresh_database(spark, "snapshot_test")
     src = orders(spark, [(1, " A ", "20241109"), (2, "b", "2024-11-05"), (3, "c", "20241110"), (4, None, None)])
