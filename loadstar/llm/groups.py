@@ -81,23 +81,24 @@ def per_tile(df: DataFrame, work: Callable[[pa.Table], pa.Table | None], schema:
 def components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     """Smallest node reachable from each node of ``edges(a, b)``: ``node, root``.
 
-    Alternates the large-star and small-star steps until the edges form stars;
-    the number of rounds grows with the logarithm of the longest path. Nodes
-    without an edge to another node are absent.
+    Alternates the large-star and small-star steps until the edges form stars, that is,
+    until each node with a lower neighbour has no other. The number of rounds grows with
+    the logarithm of the longest path. Nodes that are lowest or have no edge to another
+    node are absent.
     """
+
+    def pairs(df: DataFrame, *two: tuple[str, str]) -> DataFrame:
+        return df.select(F.inline(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in two])))
+
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")) \
         .distinct().checkpoint()
-    before = None
     for _ in range(max_rounds):
-        both = links.union(links.select("b", "a")).toDF("a", "b")
-        lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .union(lowest).distinct())
-        links = small.checkpoint()
-        after = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if after == before:
+        both = pairs(links, ("a", "b"), ("b", "a"))
+        near = both.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
+        if not near.agg(F.count_if((F.col("m") < F.col("a")) & (F.col("n") > 1))).first()[0]:
             return links.toDF("node", "root")
-        before = after
+        lowest = near.select("a", F.least("a", "m").alias("m"))
+        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        links = pairs(large.join(lowest, "a"), ("a", "m"), ("b", "m")).where("a <> b").distinct().checkpoint()
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
