@@ -20,6 +20,8 @@ from loadstar.llm.words import word_count
 #: A text that has less in common with every learned language is rejected. Prose in a
 #: learned language scores 0.4 and more.
 LEAST_SCORE = 0.2
+#: Documents that share at least this percentage of their shingles count as copies.
+ALIKE = 80
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    copies = near_duplicates(docs, ALIKE).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 

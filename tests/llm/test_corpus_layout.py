@@ -132,3 +132,11 @@ def test_pipeline_stages(spark, odd_docs, no_docs):
     assert corpus_pipeline.sequences(spark, docs, "").count() > 0
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_docs, "").count() == 0
+
+
+def test_copies_with_four_fifths_in_common_go(spark):
+    text = [f"w{i}" for i in range(400)]
+    near = [*text[:360], *(f"v{i}" for i in range(40))]  # 356 of 436 shingles in common: 0.82
+    far = [*text[:340], *(f"u{i}" for i in range(60))]  # 336 of 456: 0.74
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([text, near, far])], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()) == [0, 2]
