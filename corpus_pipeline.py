@@ -14,8 +14,8 @@ from loadstar.llm.groups import stored
 from loadstar.llm.language import UNKNOWN, identify, learn_profiles
 from loadstar.llm.mixing import mix
 from loadstar.llm.near_dups import near_duplicates
-from loadstar.llm.packing import pack
-from loadstar.llm.words import word_count
+from loadstar.llm.packing import pack_texts
+from loadstar.llm.token_counts import default_tokenizer
 
 #: A text that has less in common with every learned language is rejected. Prose in a
 #: learned language scores 0.4 and more.
@@ -42,8 +42,8 @@ def balanced(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document goes in the training sequences, measured in words."""
-    return pack(docs, word_count(F.col("text")) + 1)
+    """Where each document goes in the training sequences, measured in tokens."""
+    return pack_texts(docs, default_tokenizer())
 
 
 STAGES = [

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstar.llm.groups import stored
-from loadstar.llm.words import word_count
+from loadstar.llm.token_counts import count_tokens, default_tokenizer
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
 #: Documents packed together in one task, about. More would hardly fill sequences better.
@@ -91,7 +91,11 @@ def pack(docs: DataFrame, length: Column, capacities: Sequence[int] = CAPACITIES
         pack_group, "doc_id long, start long, length long, sequence long, seq_offset long, capacity long")
 
 
+def pack_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Pack ``doc_id, text``, measured in tokens and an end token for each text."""
+    return pack(count_tokens(docs, tokenizer_path), F.col("n_tokens") + 1)
+
+
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pack ``documents``, measured in words and an end token."""
-    docs = spark.read.parquet(f"{base_dir}/documents.parquet")
-    return pack(docs, word_count(F.col("text")) + 1)
+    """Pack ``documents``, measured by the tokenizer in ``TOKENIZER_DIR``."""
+    return pack_texts(spark.read.parquet(f"{base_dir}/documents.parquet"), default_tokenizer())

@@ -25,6 +25,11 @@ from loadstar.llm.words import slices, split_words
 TABLE_ENTRIES, SAMPLE_DOCS, SAMPLE_BYTES = 50_000, 2_000, 20_000
 
 
+def default_tokenizer() -> str:
+    """Path of the tokenizer in ``TOKENIZER_DIR`` that ``documents`` are measured with."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def frequent_chunks(docs: DataFrame, tokenizer_path: str) -> tuple[pa.Array, np.ndarray]:
     """Frequent chunks of a bounded sample, each with its number of tokens."""
     seen: Counter[bytes] = Counter()
@@ -69,5 +74,4 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
 
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token counts of the ``documents`` table, by the tokenizer in ``TOKENIZER_DIR``."""
-    return count_tokens(spark.read.parquet(f"{base_dir}/documents.parquet"),
-                        os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return count_tokens(spark.read.parquet(f"{base_dir}/documents.parquet"), default_tokenizer())

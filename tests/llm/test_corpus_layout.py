@@ -140,3 +140,12 @@ def test_copies_with_four_fifths_in_common_go(spark):
     far = [*text[:340], *(f"u{i}" for i in range(60))]  # 336 of 456: 0.74
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([text, near, far])], "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()) == [0, 2]
+
+
+def test_sequences_are_measured_in_tokens(spark, odd_docs, encoded):
+    covered, want = {}, {}
+    for r in corpus_pipeline.sequences(spark, odd_docs, "").collect():
+        covered[r.doc_id] = covered.get(r.doc_id, 0) + r.length
+    for i, _, ids in encoded:
+        want[i] = want.get(i, 0) + len(ids) + 1
+    assert covered == want
