@@ -12,12 +12,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstar.llm.groups import stored
 from loadstar.llm.words import word_count
 
-#: Values of a dimension with targets of their own; rarer ones share one. This bounds
-#: the table of cells at 65 * 65 * 65 rows.
-VALUES = 64
-OTHERS = "(others)"
+DIMENSIONS = ("source", "lang", "topic")
+#: Up to so many cells are raked in one process; more are raked as a table.
+LOCAL_CELLS = 250_000
+#: Raking a table ends when no cell's share moves by more in a round.
+SETTLED = 1e-6
 #: Marks of each topic. A text belongs to the first topic of which it has a mark.
 TOPICS = {
     "legal": ("icense", "ICENSE", "opyright", "OPYRIGHT"),
@@ -60,6 +62,53 @@ def rake(mass: np.ndarray, codes: np.ndarray, targets: list[np.ndarray], rounds:
     return kept
 
 
+def rake_locally(cells: DataFrame, targets: dict[str, dict[str, float]], keep: float, power: float) -> DataFrame:
+    """The cells with ``keep_share``, the part of each to keep."""
+    table = cells.collect()
+    mass = np.array([r["tokens"] for r in table], float)
+    codes, wanted = [], []
+    for d in DIMENSIONS:
+        places: dict[str, int] = {}
+        code = np.array([places.setdefault(r[f"_{d}"], len(places)) for r in table], np.int64)
+        own = np.bincount(code, mass, len(places))
+        shares = targets.get(d) or tempered(dict(zip(places, own.tolist())), power)
+        codes.append(code)
+        wanted.append(np.array([shares.get(v, 0.0) for v in places]) * keep * mass.sum())
+    kept = rake(mass, np.array(codes), wanted)
+    return F.broadcast(cells.sparkSession.createDataFrame(
+        [(*(r[f"_{d}"] for d in DIMENSIONS), float(k)) for r, k in zip(table, kept)],
+        ", ".join(f"_{d} string" for d in DIMENSIONS) + ", keep_share double"))
+
+
+def rake_table(cells: DataFrame, targets: dict[str, dict[str, float]], keep: float, power: float,
+               rounds: int = 500) -> DataFrame:
+    """The same as :func:`rake_locally` for any number of cells, in a few Spark jobs for each round."""
+    total = cells.agg(F.sum("tokens")).first()[0]
+    wanted = {}
+    for d in DIMENSIONS:
+        if targets.get(d):
+            shares = cells.sparkSession.createDataFrame(
+                [(v, float(share)) for v, share in targets[d].items()], f"_{d} string, share double")
+        else:
+            raised = cells.groupBy(f"_{d}").agg(F.pow(F.sum("tokens"), F.lit(power)).alias("share"))
+            shares = raised.withColumn("share", F.col("share") / raised.agg(F.sum("share")).first()[0])
+        wanted[d] = stored(shares.select(f"_{d}", (F.col("share") * keep * total).alias("wanted")), "mix-targets")
+    kept = cells.withColumn("keep_share", F.lit(1.0))
+    for _ in range(rounds):
+        after = kept.withColumn("before", F.col("keep_share"))
+        for d in DIMENSIONS:
+            now = after.groupBy(f"_{d}").agg(F.sum(F.col("keep_share") * F.col("tokens")).alias("now"))
+            factors = now.join(wanted[d], f"_{d}", "left").select(f"_{d}", F.when(
+                F.col("now") > 0, F.coalesce("wanted", F.lit(0.0)) / F.col("now")).otherwise(1.0).alias("factor"))
+            after = after.join(factors, f"_{d}").withColumn(
+                "keep_share", F.least(F.col("keep_share") * F.col("factor"), F.lit(1.0))).drop("factor")
+        after = stored(after, "mix-shares")
+        kept = after.drop("before")
+        if after.agg(F.max(F.abs(F.col("keep_share") - F.col("before")))).first()[0] < SETTLED:
+            break
+    return kept.drop("tokens")
+
+
 def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep: float = 0.7,
         power: float = 0.7, seed: int = 1) -> DataFrame:
     """Sample about ``keep`` of all tokens so that they meet the targets.
@@ -71,35 +120,14 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, kee
     cell is kept. The choice depends on ``doc_id`` and ``seed`` only, so repeated rows
     stay or go together; a null ``doc_id`` counts as one more id.
     """
-    dims = ["source", "lang", "topic"]
     columns = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic(F.col("text"))}
-    marked = docs.select("*", *(F.coalesce(columns[d].cast("string"), F.lit("(null)")).alias(f"_{d}") for d in dims))
-    cells = (marked.groupBy(*(f"_{d}" for d in dims))
-             .agg(F.sum(word_count(F.col("text")) + 1).alias("tokens"))).checkpoint()
-
-    # Name the largest values of each dimension; the others share one.
-    def named(frame: DataFrame, known: dict[str, list[str]]) -> DataFrame:
-        return frame.withColumns({f"_{d}": F.when(F.col(f"_{d}").isin(known[d]), F.col(f"_{d}")).otherwise(OTHERS)
-                                  for d in dims})
-
-    known = {d: [r[0] for r in cells.groupBy(f"_{d}").agg(F.sum("tokens").alias("n"))
-                 .orderBy(F.desc("n"), f"_{d}").limit(VALUES).collect()] for d in dims}
-    table = named(cells, known).groupBy(*(f"_{d}" for d in dims)).agg(F.sum("tokens").alias("tokens")).collect()
-    mass = np.array([r["tokens"] for r in table], float)
-    codes, wanted = [], []
-    for d in dims:
-        values, code = np.unique([r[f"_{d}"] for r in table], return_inverse=True)
-        own = np.bincount(code, mass, len(values)) if len(table) else np.empty(0)
-        shares = (targets or {}).get(d) or tempered(dict(zip(values.tolist(), own.tolist())), power)
-        codes.append(code)
-        wanted.append(np.array([shares.get(v, 0.0) for v in values.tolist()]) * keep * mass.sum())
-    kept = rake(mass, np.array(codes), wanted)
-
-    spark = docs.sparkSession
-    shares = spark.createDataFrame([(*(r[f"_{d}"] for d in dims), float(k)) for r, k in zip(table, kept)],
-                                   ", ".join(f"_{d} string" for d in dims) + ", keep_share double")
+    cell = [f"_{d}" for d in DIMENSIONS]
+    marked = docs.select("*", *(F.coalesce(columns[d].cast("string"), F.lit("(null)")).alias(f"_{d}")
+                                for d in DIMENSIONS))
+    cells = marked.groupBy(*cell).agg(F.sum(word_count(F.col("text")) + 1).alias("tokens")).checkpoint()
+    shares = (rake_locally if cells.count() <= LOCAL_CELLS else rake_table)(cells, targets or {}, keep, power)
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    return (named(marked.drop("keep_share"), known).join(F.broadcast(shares), [f"_{d}" for d in dims])
+    return (marked.drop("keep_share").join(shares, cell)
             .where(draw < F.col("keep_share")).select(*(c for c in docs.columns if c != "keep_share"), "keep_share"))
 
 

@@ -149,3 +149,15 @@ def test_sequences_are_measured_in_tokens(spark, odd_docs, encoded):
     for i, _, ids in encoded:
         want[i] = want.get(i, 0) + len(ids) + 1
     assert covered == want
+
+
+@pytest.mark.parametrize("local_cells", [mixing.LOCAL_CELLS, 1])
+def test_each_of_many_sources_keeps_its_target(spark, monkeypatch, local_cells):
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", local_cells)
+    docs = spark.range(10_000).select(
+        F.col("id").alias("doc_id"), F.lit("five words in each text").alias("text"), F.lit("en").alias("lang"),
+        (F.col("id") % 100).cast("string").alias("source"))
+    targets = {"source": {str(i): (1 + i % 2) / 150 for i in range(100)}}
+    shares = {int(r.source): r.keep_share for r in mixing.mix(docs, targets, keep=0.3).collect()}
+    assert len(shares) == 100
+    assert all(abs(share - 0.2 * (1 + i % 2)) < 1e-6 for i, share in shares.items())
