@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstar.llm.groups import stored
-from loadstar.llm.words import word_count
+from loadstar.llm.token_counts import count_tokens, default_tokenizer
 
 DIMENSIONS = ("source", "lang", "topic")
 #: Up to so many cells are raked in one process; more are raked as a table.
@@ -110,7 +110,7 @@ def rake_table(cells: DataFrame, targets: dict[str, dict[str, float]], keep: flo
 
 
 def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep: float = 0.7,
-        power: float = 0.7, seed: int = 1) -> DataFrame:
+        power: float = 0.7, seed: int = 1, tokenizer_path: str | None = None) -> DataFrame:
     """Sample about ``keep`` of all tokens so that they meet the targets.
 
     ``targets`` has shares by value for ``source``, ``lang`` and ``topic``; a dimension
@@ -118,13 +118,15 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, kee
     target, if others have one, are dropped. Null is a value of its own. Returns the
     columns of ``docs`` and ``keep_share``, the probability that a document of its
     cell is kept. The choice depends on ``doc_id`` and ``seed`` only, so repeated rows
-    stay or go together; a null ``doc_id`` counts as one more id.
+    stay or go together; a null ``doc_id`` counts as one more id. Each text counts an
+    end token; without ``tokenizer_path``, the tokenizer in ``TOKENIZER_DIR`` is used.
     """
     columns = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic(F.col("text"))}
     cell = [f"_{d}" for d in DIMENSIONS]
     marked = docs.select("*", *(F.coalesce(columns[d].cast("string"), F.lit("(null)")).alias(f"_{d}")
                                 for d in DIMENSIONS))
-    cells = marked.groupBy(*cell).agg(F.sum(word_count(F.col("text")) + 1).alias("tokens")).checkpoint()
+    cells = (count_tokens(marked, tokenizer_path or default_tokenizer(), carry=cell)
+             .groupBy(*cell).agg(F.sum(F.col("n_tokens") + 1).alias("tokens"))).checkpoint()
     shares = (rake_locally if cells.count() <= LOCAL_CELLS else rake_table)(cells, targets or {}, keep, power)
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     return (marked.drop("keep_share").join(shares, cell)

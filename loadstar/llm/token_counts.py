@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -40,16 +40,16 @@ def frequent_chunks(docs: DataFrame, tokenizer_path: str) -> tuple[pa.Array, np.
     return pa.array(chunks, pa.large_binary()), sizes
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` for each row of ``docs``.
 
     ``over_limit`` says whether a text has more than ``limit`` tokens. Null counts
     as empty text with no tokens. No beginning, end or other special token is
-    added; special strings inside a text count as the tokenizer takes them. Other
-    columns are ignored, repeated rows give repeated results, and an input without
-    rows gives none.
+    added; special strings inside a text count as the tokenizer takes them. String
+    columns named in ``carry`` are returned too, others are ignored. Repeated rows
+    give repeated results, and an input without rows gives none.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *carry)
     name = ship(docs.sparkSession, tokenizer_path)
     table = docs.sparkSession.sparkContext.broadcast(frequent_chunks(docs, tokenizer_path))
 
@@ -66,10 +66,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
                 tokens = per_text(counts, sizes[codes])
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(first, len(part)), pc.binary_length(part).cast(pa.int64()),
-                     pa.array(tokens, pa.int64()), pa.array(tokens > limit)],
-                    ["doc_id", "n_bytes", "n_tokens", "over_limit"])
+                     pa.array(tokens, pa.int64()), pa.array(tokens > limit),
+                     *(batch[c].slice(first, len(part)) for c in carry)],
+                    ["doc_id", "n_bytes", "n_tokens", "over_limit", *carry])
 
-    return docs.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
+    return docs.mapInArrow(count, ", ".join(["doc_id long, n_bytes long, n_tokens long, over_limit boolean",
+                                             *(f"{c} string" for c in carry)]))
 
 
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:

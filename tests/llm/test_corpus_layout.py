@@ -161,3 +161,15 @@ def test_each_of_many_sources_keeps_its_target(spark, monkeypatch, local_cells):
     shares = {int(r.source): r.keep_share for r in mixing.mix(docs, targets, keep=0.3).collect()}
     assert len(shares) == 100
     assert all(abs(share - 0.2 * (1 + i % 2)) < 1e-6 for i, share in shares.items())
+
+
+def test_mixing_weighs_tokens(spark):
+    texts = {"en": "the house and the water", "zh": "我们今天在这里学习新的语言和文化"}
+    docs = spark.createDataFrame([(i, texts[lang], lang, "s") for i, lang in enumerate(["en", "zh"] * 200)],
+                                 "doc_id long, text string, lang string, source string")
+    tokenizer = Tokenizer.from_file(PATH)
+    sizes = {lang: len(tokenizer.encode(text, add_special_tokens=False).ids) + 1 for lang, text in texts.items()}
+    assert sizes["zh"] > 1.5 * sizes["en"]
+    shares = {r.lang: r.keep_share for r in mixing.mix(docs, {"lang": {"en": 0.5, "zh": 0.5}}, keep=0.2).collect()}
+    assert all(abs(share - 0.1 * sum(sizes.values()) / sizes[lang]) < 1e-6 for lang, share in shares.items())
+    assert len(shares) == 2
