@@ -25,8 +25,14 @@ ALIKE = 80
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents without letters, or unlike any language that the labels name."""
-    found = identify(docs, learn_profiles(docs))
+    """Reject documents without letters, or unlike any language that the labels name.
+
+    If no label names a language, only documents without letters are rejected.
+    """
+    profiles = learn_profiles(docs)
+    if not len(profiles.keys):
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, profiles)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
 
 

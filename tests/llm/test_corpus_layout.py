@@ -173,3 +173,9 @@ def test_mixing_weighs_tokens(spark):
     shares = {r.lang: r.keep_share for r in mixing.mix(docs, {"lang": {"en": 0.5, "zh": 0.5}}, keep=0.2).collect()}
     assert all(abs(share - 0.1 * sum(sizes.values()) / sizes[lang]) < 1e-6 for lang, share in shares.items())
     assert len(shares) == 2
+
+
+def test_documents_without_language_labels_stay(spark):
+    texts = ["plain words", "これは文です", "12 34 ...", "", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()) == [0, 1]
