@@ -9,33 +9,38 @@ more text than there is, all of it is kept and the other cells make up the total
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstar.llm.groups import stored
 from loadstar.llm.token_counts import count_tokens, default_tokenizer
+from loadstar.llm.words import bound_batches
 
 DIMENSIONS = ("source", "lang", "topic")
 #: Up to so many cells are raked in one process; more are raked as a table.
 LOCAL_CELLS = 250_000
 #: Raking a table ends when no cell's share moves by more in a round.
 SETTLED = 1e-6
-#: Marks of each topic. A text belongs to the first topic of which it has a mark.
+#: First pattern that a text contains, by topic.
 TOPICS = {
-    "legal": ("icense", "ICENSE", "opyright", "OPYRIGHT"),
-    "contact": ("@",),
-    "table": (" | ",),
-    "web": ("http", "</"),
+    "legal": r"(?i)\b(licen[cs]ed?|copyright|warranty)\b",
+    "contact": r"[\w.+-]+@[\w-]+\.\w+",
+    "table": r" \| [^|\n]+ \| ",
+    "web": r"(?i)https?://|<\w+[^>]*>",
 }
 
 
 def topic(text: Column) -> Column:
-    """A coarse topic of a text by :data:`TOPICS`; prose if it has no mark."""
-    out = F.lit("prose")
-    for name, marks in reversed(TOPICS.items()):
-        for mark in marks:
-            out = F.when(F.contains(text, F.lit(mark)), name).otherwise(out)
-    return out
+    """A coarse topic of a text: the first of :data:`TOPICS` that matches, else prose."""
+    @F.arrow_udf("string")
+    def find(texts: pa.Array) -> pa.Array:
+        # Arrow's patterns take time in proportion to the text, whatever it holds.
+        found = [pc.match_substring_regex(texts, pattern).fill_null(False) for pattern in TOPICS.values()]
+        return pc.case_when(pa.StructArray.from_arrays(found, list(TOPICS)), *TOPICS, "prose")
+
+    return find(text.cast("string"))
 
 
 def tempered(totals: dict[str, float], power: float) -> dict[str, float]:
@@ -121,6 +126,7 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, kee
     stay or go together; a null ``doc_id`` counts as one more id. Each text counts an
     end token; without ``tokenizer_path``, the tokenizer in ``TOKENIZER_DIR`` is used.
     """
+    bound_batches(docs.sparkSession)
     columns = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic(F.col("text"))}
     cell = [f"_{d}" for d in DIMENSIONS]
     marked = docs.select("*", *(F.coalesce(columns[d].cast("string"), F.lit("(null)")).alias(f"_{d}")

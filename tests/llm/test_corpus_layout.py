@@ -175,6 +175,16 @@ def test_mixing_weighs_tokens(spark):
     assert len(shares) == 2
 
 
+def test_topics(spark):
+    # Made-up texts.
+    texts = {"Under this licence": "legal", "no WARRANTY given": "legal", "CopyRight 2020": "legal",
+             "licensee": "prose", "meet @ noon": "prose", "write to someone@example.org": "contact",
+             "a | b": "prose", "x | y | z": "table", "HTTPS://example.org": "web", "<br>": "web",
+             "http is a protocol": "prose", "": "prose", None: "prose"}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.topic for r in docs.select("text", mixing.topic(F.col("text")).alias("topic")).collect()} == texts
+
+
 def test_documents_without_language_labels_stay(spark):
     texts = ["plain words", "これは文です", "12 34 ...", "", None]
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
