@@ -106,6 +106,11 @@ def _ranges(keys: np.ndarray, bits: int) -> Iterator[tuple[int, int, int]]:
             yield to, a, b
 
 
+def _receiver(number: int, bits: int) -> int:
+    """Partition that a block's results go to, by a hash: first blocks differ in high bits only."""
+    return int(mix(np.array([number], np.uint64))[0]) >> (64 - bits)
+
+
 def _steps(keys: np.ndarray) -> np.ndarray:
     """Sorted keys as differences, which take fewer bytes; a cumulative sum undoes it."""
     return np.diff(keys, prepend=np.uint64(0))
@@ -241,7 +246,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         base = np.log10((words + ADDED) / (model.tokens + ADDED * (model.distinct + 1)))
         known, low, high = (np.add.reduceat(v, block.ends - block.sizes) for v in (
             (words > 0)[block.words].astype(np.int64), base[block.words], chance[block.pair]))
-        yield {"to": number % (1 << bits), "kind": TEXTS, "part": number,
+        yield {"to": _receiver(number, bits), "kind": TEXTS, "part": number,
                "payload": _pack(block.ids, block.learn, block.sizes, known, low, high)}
 
         own = (pairs & 1 > 0) & (counts > 0)  # each pair counts once, whatever the number of blocks that have it

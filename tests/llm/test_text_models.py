@@ -80,3 +80,8 @@ def test_scores_without_texts_to_learn_from(odd_docs, no_docs, odd_rows):
     rows = backoff_lm.score_texts(odd_docs, F.lit(False)).collect()
     assert len(rows) == len(odd_rows)
     assert all(r.n_known == 0 and r.train_tokens == 0 and math.isfinite(r.score) for r in rows)
+
+
+def test_first_blocks_of_partitions_spread_over_receivers():
+    receivers = [backoff_lm._receiver(partition << 32, 4) for partition in range(1600)]
+    assert set(receivers) == set(range(16)) and max(map(receivers.count, range(16))) < 200
