@@ -31,6 +31,8 @@ from loadstar.llm.groups import stored
 from loadstar.llm.pretokens import per_text, ship
 from loadstar.llm.words import bound_batches, slices
 
+#: Texts are aligned in blocks of about this size, to bound a worker's memory.
+BLOCK_BYTES = 1 << 20
 #: How byte-level vocabularies cut a text before they merge bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCK = ("block long, doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, "
@@ -154,7 +156,7 @@ def aligner(name_a: str, name_b: str) -> Aligner:
 
 
 def aligned_blocks(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -> DataFrame:
-    """One row for each few megabytes of text, see ``BLOCK``.
+    """One row for each megabyte of text or so, see ``BLOCK``.
 
     ``links`` has a number for each link: the first tokenizer's id if the link is a group
     of its own, else the vocabulary's size plus a place in ``pairs``. ``counts`` says how
@@ -171,7 +173,7 @@ def aligned_blocks(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -
         number = TaskContext.get().partitionId() << 32
         totals = np.zeros(size, np.int64)
         for batch in batches:
-            for first, part in slices(batch["text"]):
+            for first, part in slices(batch["text"], BLOCK_BYTES):
                 found = both.align(part.to_pylist())
                 plain = found["plain"]
                 totals += np.bincount(found["a"][plain], minlength=size)
