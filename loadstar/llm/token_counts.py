@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstar.llm.pretokens import ChunkEncoder, encoder, per_text, sample_texts, ship
+from loadstar.llm.pretokens import ChunkEncoder, as_list, encoder, per_text, sample_texts, ship
 from loadstar.llm.words import slices, split_words
 
 #: Bounds of the frequent-chunk table: entries, and about the documents it is made from.
@@ -62,7 +62,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048, carry:
                 places = pc.index_in(chunks, value_set=frequent).fill_null(-1).to_numpy(zero_copy_only=False)
                 sizes = known[places] if len(known) else np.zeros(len(chunks), np.int64)
                 missed = np.flatnonzero(places < 0)
-                sizes[missed] = [len(x) // 4 for x in rare.encode(chunks.take(pa.array(missed)).to_pylist())]
+                sizes[missed] = [len(x) // 4 for x in rare.encode(as_list(chunks.take(pa.array(missed))))]
                 tokens = per_text(counts, sizes[codes])
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(first, len(part)), pc.binary_length(part).cast(pa.int64()),

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstar.llm.pretokens import ChunkEncoder, encoder, flat_ids, load, per_text, sample_texts, ship
+from loadstar.llm.pretokens import ChunkEncoder, as_list, encoder, flat_ids, load, per_text, sample_texts, ship
 from loadstar.llm.words import slices, split_words
 from loadstar.session import new_work_dir
 
@@ -89,14 +89,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         for batch in batches:
             for first, texts in slices(batch["text"], 4 << 20):
                 counts, codes, vocabulary = split_words(texts, lower=False)
-                values, each = flat_ids(chunks.encode(vocabulary.to_pylist()), codes)
-                values = values.astype(dtype)
+                values, each = flat_ids(chunks.encode(as_list(vocabulary)), codes)
                 n = per_text(counts, each)
-                ends = np.cumsum(n)
-                for i, a, b in zip(batch["doc_id"].slice(first, len(texts)).to_pylist(), ends - n, ends):
-                    frames.append(zstd.compress(np.append(values[a:b], np.array(end_id, dtype)).tobytes()))
+                values = memoryview(np.insert(values.astype(dtype), np.cumsum(n), end_id))
+                ends = np.cumsum(n + 1)
+                for i, a, b in zip(batch["doc_id"].slice(first, len(texts)).to_pylist(),
+                                   (ends - n - 1).tolist(), ends.tolist()):
+                    frames.append(zstd.compress(values[a:b]))
                     ids.append(i)
-                    sizes.append(int(b - a) + 1)
+                    sizes.append(b - a)
                     held += len(frames[-1])
                     if held >= BLOCK_BYTES:
                         yield block()
