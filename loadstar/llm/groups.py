@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstar.llm.words import ROW_GROUP_BYTES
 from loadstar.session import new_work_dir
 
 
@@ -19,7 +20,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     nothing, because the folder is shared.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

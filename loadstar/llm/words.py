@@ -19,6 +19,8 @@ SPACES = np.array([0x20, *range(0x09, 0x0E)], dtype=np.uint8)
 SLICE_BYTES = 4 << 20
 #: Size of the Arrow batches in which texts reach a worker.
 BATCH_BYTES = 8 << 20
+#: Size of the row groups in which texts are written; a task holds one until it is full.
+ROW_GROUP_BYTES = 8 << 20
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[SPACES] = True
@@ -27,8 +29,12 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Cut the session's Arrow batches by size: thousands of long texts would fill a worker."""
+    """Cut the session's Arrow batches and Parquet row groups by size.
+
+    Thousands of long texts would fill a worker, or the executor that writes them.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    spark.conf.set("parquet.block.size", ROW_GROUP_BYTES)
 
 
 def word_count(text: Column) -> Column:
