@@ -142,6 +142,13 @@ def test_copies_with_four_fifths_in_common_go(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()) == [0, 2]
 
 
+def test_a_text_stays_if_its_id_is_also_on_a_copy(spark):
+    a, b = prose(1, 50), prose(2, 50)
+    docs = spark.createDataFrame([(3, a), (7, a), (7, b), (None, a)], "doc_id long, text string").coalesce(1)
+    kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == sorted([a, b])
+
+
 def test_sequences_are_measured_in_tokens(spark, odd_docs, encoded):
     covered, want = {}, {}
     for r in corpus_pipeline.sequences(spark, odd_docs, "").collect():

@@ -28,8 +28,8 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
-@pytest.mark.parametrize("limits", [(4000, 4_000_000), (10, 2_000)])
-def test_near_duplicates_match_brute_force(spark, odd_rows, monkeypatch, limits):
+@pytest.mark.parametrize("limits,percent", [((4000, 4_000_000), 85), ((10, 2_000), 85), ((4000, 4_000_000), 80)])
+def test_near_duplicates_match_brute_force(spark, odd_rows, monkeypatch, limits, percent):
     """Also when groups are so large that they are cut into tiles."""
     monkeypatch.setattr(near_dups, "TILE_MEMBERS", limits[0])
     monkeypatch.setattr(near_dups, "TILE_SHINGLES", limits[1])
@@ -40,11 +40,11 @@ def test_near_duplicates_match_brute_force(spark, odd_rows, monkeypatch, limits)
         for _ in range(rng.randrange(8)):
             words[rng.randrange(len(words))] = f"other{rng.randrange(9)}"
         rows.append((1000 + i, " ".join(words), *rows[0][2:]))
-    got = {r.doc_id: r for r in near_dups.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    got = {r.doc_id: r for r in near_dups.near_duplicates(spark.createDataFrame(rows, SCHEMA), percent).collect()}
     sets = {r[0]: shingles(r[1]) for r in rows}
     ids = sorted(sets)
     links = [(a, b) for a in ids for b in ids if a < b and sets[a] and sets[b]
-             and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+             and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     want = roots(ids, links)
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {
         i: (len(sets[i]), want[i], want[i] == i) for i in ids}
