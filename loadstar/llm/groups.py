@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(name: str, taken: Sequence[str]) -> str:
+    """``name``, made longer until no column of ``taken`` has it."""
+    while name.lower() in map(str.lower, taken):
+        name += "_"
+    return name
+
+
 def tiled(df: DataFrame, key: str, row_id: str, size: Column, limit: int) -> DataFrame:
     """Cut each group of ``key`` into tiles whose members can meet in one task.
 

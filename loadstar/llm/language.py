@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstar.llm.groups import stored
+from loadstar.llm.groups import free_name, stored
 from loadstar.llm.words import bound_batches
 
 #: Places in a profile, and the longest n-gram.
@@ -150,9 +150,10 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     def classify(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([profiles.classify(t) for t in texts], columns=["lang_pred", "score"])
 
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return (docs.select(*kept, classify(F.col("text").cast("string")).alias("_found"))
-            .select(*kept, "_found.lang_pred", "_found.score"))
+    kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    found = free_name("_found", kept)
+    return (docs.select(*kept, classify(F.col("text").cast("string")).alias(found))
+            .select(*kept, f"{found}.lang_pred", f"{found}.score"))
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

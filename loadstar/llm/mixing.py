@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstar.llm.groups import stored
+from loadstar.llm.groups import free_name, stored
 from loadstar.llm.token_counts import count_tokens, default_tokenizer
 from loadstar.llm.words import bound_batches
 
@@ -32,15 +32,16 @@ TOPICS = {
 }
 
 
-def topic(text: Column) -> Column:
-    """A coarse topic of a text: the first of :data:`TOPICS` that matches, else prose."""
-    @F.arrow_udf("string")
-    def find(texts: pa.Array) -> pa.Array:
-        # Arrow's patterns take time in proportion to the text, whatever it holds.
-        found = [pc.match_substring_regex(texts, pattern).fill_null(False) for pattern in TOPICS.values()]
-        return pc.case_when(pa.StructArray.from_arrays(found, list(TOPICS)), *TOPICS, "prose")
+def find_topics(texts: pa.Array) -> pa.Array:
+    """A coarse topic of each text: the first of :data:`TOPICS` that matches, else prose."""
+    # Arrow's patterns take time in proportion to the text, whatever it holds.
+    found = [pc.match_substring_regex(texts, pattern).fill_null(False) for pattern in TOPICS.values()]
+    return pc.case_when(pa.StructArray.from_arrays(found, list(TOPICS)), *TOPICS, "prose")
+
 
-    return find(text.cast("string"))
+def topic(text: Column) -> Column:
+    """The topic of a text as a column."""
+    return F.arrow_udf(find_topics, "string")(text.cast("string"))
 
 
 def tempered(totals: dict[str, float], power: float) -> dict[str, float]:
@@ -127,16 +128,19 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, kee
     end token; without ``tokenizer_path``, the tokenizer in ``TOKENIZER_DIR`` is used.
     """
     bound_batches(docs.sparkSession)
-    columns = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic(F.col("text"))}
-    cell = [f"_{d}" for d in DIMENSIONS]
-    marked = docs.select("*", *(F.coalesce(columns[d].cast("string"), F.lit("(null)")).alias(f"_{d}")
-                                for d in DIMENSIONS))
-    cells = (count_tokens(marked, tokenizer_path or default_tokenizer(), carry=cell)
-             .groupBy(*cell).agg(F.sum(F.col("n_tokens") + 1).alias("tokens"))).checkpoint()
+    named = {f"_{d}": F.coalesce(F.col(d).cast("string"), F.lit("(null)")) for d in ("source", "lang")}
+    # Topics are found by the same workers that count tokens.
+    counted = count_tokens(docs.select("doc_id", "text", *(c.alias(name) for name, c in named.items())),
+                           tokenizer_path or default_tokenizer(), carry=list(named), derive={"_topic": find_topics})
+    cell = [*named, "_topic"]
+    cells = counted.groupBy(*cell).agg(F.sum(F.col("n_tokens") + 1).alias("tokens")).checkpoint()
     shares = (rake_locally if cells.count() <= LOCAL_CELLS else rake_table)(cells, targets or {}, keep, power)
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    return (marked.drop("keep_share").join(shares, cell)
-            .where(draw < F.col("keep_share")).select(*(c for c in docs.columns if c != "keep_share"), "keep_share"))
+    docs = docs.drop("keep_share")
+    own = {name: free_name(name, docs.columns) for name in cell}
+    marked = docs.select("*", *(c.alias(own[name]) for name, c in {**named, "_topic": topic(F.col("text"))}.items()))
+    return (marked.join(shares.withColumnsRenamed(own), list(own.values()))
+            .where(draw < F.col("keep_share")).select(*docs.columns, "keep_share"))
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

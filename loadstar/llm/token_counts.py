@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstar.llm.pretokens import ChunkEncoder, as_list, encoder, per_text, sample_texts, ship
-from loadstar.llm.words import slices, split_words
+from loadstar.llm.words import bound_batches, slices, split_words
 
 #: Bounds of the frequent-chunk table: entries, and about the documents it is made from.
 #: They decide speed only; counts are the same without the table.
@@ -40,15 +40,19 @@ def frequent_chunks(docs: DataFrame, tokenizer_path: str) -> tuple[pa.Array, np.
     return pa.array(chunks, pa.large_binary()), sizes
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048, carry: Sequence[str] = ()) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048, carry: Sequence[str] = (),
+                 derive: dict[str, Callable[[pa.Array], pa.Array]] | None = None) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` for each row of ``docs``.
 
     ``over_limit`` says whether a text has more than ``limit`` tokens. Null counts
     as empty text with no tokens. No beginning, end or other special token is
     added; special strings inside a text count as the tokenizer takes them. String
-    columns named in ``carry`` are returned too, others are ignored. Repeated rows
+    columns named in ``carry`` are returned too, others are ignored; ``derive`` adds string
+    columns by functions of the texts. Repeated rows
     give repeated results, and an input without rows gives none.
     """
+    derive = derive or {}
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *carry)
     name = ship(docs.sparkSession, tokenizer_path)
     table = docs.sparkSession.sparkContext.broadcast(frequent_chunks(docs, tokenizer_path))
@@ -67,11 +71,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048, carry:
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(first, len(part)), pc.binary_length(part).cast(pa.int64()),
                      pa.array(tokens, pa.int64()), pa.array(tokens > limit),
-                     *(batch[c].slice(first, len(part)) for c in carry)],
-                    ["doc_id", "n_bytes", "n_tokens", "over_limit", *carry])
+                     *(batch[c].slice(first, len(part)) for c in carry),
+                     *(work(part).cast(pa.string()) for work in derive.values())],
+                    ["doc_id", "n_bytes", "n_tokens", "over_limit", *carry, *derive])
 
     return docs.mapInArrow(count, ", ".join(["doc_id long, n_bytes long, n_tokens long, over_limit boolean",
-                                             *(f"{c} string" for c in carry)]))
+                                             *(f"{c} string" for c in (*carry, *derive))]))
 
 
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:

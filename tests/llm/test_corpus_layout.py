@@ -115,6 +115,8 @@ def test_mixing_flattens_sources(spark, odd_docs, no_docs):
     mixed = mixing.mix(odd_docs)
     assert mixed.columns == [*odd_docs.columns, "keep_share"]
     assert 0 < mixed.count() <= odd_docs.count()
+    clashing = odd_docs.withColumnsRenamed({"score": "Score", "label": "_source", "n_chars": "_topic"})
+    assert sorted(mixing.mix(clashing).collect(), key=str) == sorted(mixed.collect(), key=str)
     assert mixing.mix(no_docs).count() == 0
 
 
