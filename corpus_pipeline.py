@@ -39,15 +39,16 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id.
 
-    If ids are null or repeat, they can't tell texts apart: the first row of a group stays then.
+    Where ids are null or repeat, they can't tell texts apart, so rows are numbered first.
     """
     if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
         copies = near_duplicates(docs, ALIKE).where(~F.col("kept")).select("doc_id")
         return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "corpus")
     found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), ALIKE)
-    copies = found.where(~F.col("kept")).select(F.col("doc_id").alias("row"))
-    return rows.join(copies, "row", "left_anti").select("doc.*")
+    first = (found.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
+             .groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def balanced(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
