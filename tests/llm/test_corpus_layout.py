@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from loadstar.llm import kd_shards, mixing, packing, pretokens, token_counts, token_files, words
 from loadstar.session import new_work_dir
+from tests.llm.conftest import prose
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
