@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 BUCKET = "__os_bucket"
 
 
-def _numeric_key(df: DataFrame, col: str) -> Column:
+def numeric_key(df: DataFrame, col: str) -> Column:
     dtype = df.schema[col].dataType
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return F.unix_micros(F.col(col).cast("timestamp"))
@@ -48,7 +48,7 @@ def range_bounds(df: DataFrame, col: str, num_buckets: int, rel_err: float | Non
         return []
     probs = [i / num_buckets for i in range(1, num_buckets)]
     err = rel_err if rel_err is not None else 1.0 / (10 * num_buckets)
-    qs = df.select(_numeric_key(df, col).alias("_k")).approxQuantile("_k", probs, err)
+    qs = df.select(numeric_key(df, col).alias("_k")).approxQuantile("_k", probs, err)
     return sorted(set(q for q in qs if q is not None))
 
 
@@ -120,7 +120,7 @@ def ordered_scan(df: DataFrame, order: Sequence[str], keys: Sequence[str] = (),
     nb = num_buckets or default_buckets(df)
     if bounds is None:
         bounds = range_bounds(df, order[0], nb)
-    data = with_bucket(df, _numeric_key(df, order[0]), bounds, BUCKET)
+    data = with_bucket(df, numeric_key(df, order[0]), bounds, BUCKET)
 
     local = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadstar.functions import dates, json as J, text
 from loadstar.functions.eventtime import lag_millis, millis_to_timestamp
-from loadstar.operators import funnel, ingest, mall_log, sketches, versions, watermark, windows
+from loadstar.operators import balances, funnel, ingest, mall_log, order_log, sketches, versions, watermark, windows
 from loadstar.sources.tables import read_table
 
 ORDER_COLS = ["id", "order_sn", "customer_id", "name", "city", "order_status", "order_money",
@@ -190,6 +190,17 @@ def window_aggregate_process(spark: SparkSession, base_dir: str, size: str = "1
                       (F.col("total_qty") / seconds).alias("qty_per_second"))
 
 
+def shop_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each shop's closing and lowest balance; redelivered events count once."""
+    events = balances.first_deliveries(_events(spark, base_dir))
+    return balances.shop_balances(events.withColumn("amount", _amount()))
+
+
+def unusual_amounts(spark: SparkSession, base_dir: str, factor: float = 10) -> DataFrame:
+    """Amounts more than ``factor`` times the median of their hour."""
+    return balances.unusual_amounts(_events(spark, base_dir).withColumn("amount", _amount()), factor=factor)
+
+
 # --- arrival-order windows and watermarks ------------------------------------------------
 
 def window_count_sliding(spark: SparkSession, base_dir: str, size: int = 2, slide: int = 1) -> DataFrame:
@@ -259,6 +270,17 @@ def mall_log_route_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return mall_log.route_facts(_log(spark, base_dir))
 
 
+def order_log_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders of the log topic and their lines, one row each."""
+    return order_log.order_facts(read_table(spark, base_dir, "order_log"))
+
+
+def order_log_reconcile(spark: SparkSession, base_dir: str, since: str = "20241101") -> DataFrame:
+    """Orders on which the log topic and the operational database disagree."""
+    return order_log.reconcile(*(read_table(spark, base_dir, name)
+                                 for name in ("order_log", "order_master", "order_detail")), since)
+
+
 def user_sessions(spark: SparkSession, base_dir: str, gap: str = "30 minutes") -> DataFrame:
     """Per user, event-time sessions split by more than ``gap`` of idleness."""
     ok = (mall_log.valid_events(_log(spark, base_dir))
