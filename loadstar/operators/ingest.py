@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loadstar.functions.dates import parse_day
 from loadstar.sources import tables
 
 LOAD_DATE_COL = "etl_date"
@@ -104,6 +105,17 @@ def stamp(df: DataFrame, load_date: str, col: str = LOAD_DATE_COL) -> DataFrame:
     return df.withColumn(col, F.lit(load_date).cast("string"))
 
 
+def load_status(time_col: str, cursor: str | None, load_date: str) -> Column:
+    """What a load does with a row: the first of ``bad_day`` (no calendar day in eight
+    digits), ``old`` (not after the cursor), ``future_day`` (after the load date), ``loaded``."""
+    day = F.col(time_col)
+    valid = day.rlike(r"\A[0-9]{8}\z") & parse_day(day).isNotNull()
+    status = F.when(~F.coalesce(valid, F.lit(False)), "bad_day")
+    if cursor is not None:
+        status = status.when(day <= cursor, "old")
+    return status.when(day > load_date, "future_day").otherwise("loaded")
+
+
 # --- jobs ----------------------------------------------------------------------
 
 @dataclass
