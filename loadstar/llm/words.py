@@ -71,6 +71,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int,
         last = min(max(last, first + 1), len(texts))
         yield first, texts.slice(first, last - first)
         first = last
+        pa.default_memory_pool().release_unused()  # a worker lives on, and would keep it
 
 
 def _offsets(texts: pa.Array) -> np.ndarray:
