@@ -18,7 +18,7 @@ SPACES = np.array([0x20, *range(0x09, 0x0E)], dtype=np.uint8)
 #: Texts are split in slices of about this size, to bound memory.
 SLICE_BYTES = 4 << 20
 #: Size of the Arrow batches in which texts reach a worker.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 #: Size of the row groups in which texts are written; a task holds one until it is full.
 ROW_GROUP_BYTES = 8 << 20
 
