@@ -36,6 +36,8 @@ def with_variant(df: DataFrame, text: str, name: str = "_v") -> DataFrame:
     then stay above it, instead of being pushed below and repeating the parse
     in every condition.
     """
+    # A repeated key is valid JSON; its last value counts. The parser has no option of its own for it.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     pair = parse(F.concat(F.lit("["), F.col(text), F.lit(",1]")))
     parsed = df.select("*", F.inline(F.array(F.struct(pair.alias("_pair")))))
     whole = at(F.col("_pair"), "$[1]").isNotNull() & at(F.col("_pair"), "$[2]").isNull()

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from loadstar.operators import balances, order_log
+from loadstar.operators import balances, mall_log, order_log
 from loadstar.operators.accumulators import Accumulator, accumulate, apply_to_windows
 from loadstar.plans import reports, reports_sql
 from tests.compare import assert_same
@@ -95,3 +95,10 @@ def test_balance_that_ends_in_a_settlement():
     for seq, (kind, amount) in enumerate(events):
         state = balances.add(state, {"seq": seq, "event_type": kind, "amount": amount})
     assert balances.balances(state) == (6, -4, -4, 1)
+
+
+def test_a_repeated_key_is_valid(spark):
+    log = spark.createDataFrame([(0, 1, '{"event": "a", "user_id": 1, "ts": 5, "event": "pay"}')],
+                                "log_partition int, log_offset long, value string")
+    row = mall_log.validate(log).first()
+    assert (row.status, row.event) == ("ok", "pay")
