@@ -151,27 +151,27 @@ def sessions(df: DataFrame, time_col: str, gap: str, keys: Sequence[str] = (),
     nb = num_buckets or default_buckets(rows)
     bounds = range_bounds(rows, time_col, nb)
     t = F.unix_micros(F.col(time_col).cast("timestamp"))
-    data = with_bucket(rows, t, bounds, BUCKET).withColumn("_t", t)
-    local = Window.partitionBy(*keys, BUCKET).orderBy("_t")
+    # As fields of a struct, NULL keys equal each other, in windows and in the join.
+    key = [F.struct(*keys).alias("_key")] if keys else []
+    data = with_bucket(rows, t, bounds, BUCKET).select("*", t.alias("_t"), *key)
+    by = ["_key"] if keys else []
+    local = Window.partitionBy(*by, BUCKET).orderBy("_t")
     prev = F.lag("_t").over(local)
     marked = (data.withColumn("_start", F.when(prev.isNull() | (F.col("_t") - prev > gap_us), 1).otherwise(0))
               .withColumn("_lcum", F.sum("_start").over(local.rowsBetween(Window.unboundedPreceding, 0))))
-    summary = marked.groupBy(*keys, BUCKET).agg(
+    summary = marked.groupBy(*by, BUCKET).agg(
         F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.sum("_start").alias("_starts"))
-    by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
+    by_bucket = Window.partitionBy(*by).orderBy(BUCKET)
     prev_last = F.lag("_last").over(by_bucket)
     real = F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap_us), 1).otherwise(0)
     fixed = (summary.withColumn("_real", real)
              .withColumn("_corr", F.col("_starts") - 1 + F.col("_real"))
              .withColumn("_off", F.coalesce(
                  F.sum("_corr").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-             .select(*keys, BUCKET, "_real", "_off"))
-    if keys:
-        cond = [marked[BUCKET] == fixed[BUCKET]] + [marked[k].eqNullSafe(fixed[k]) for k in keys]
-        joined = marked.join(fixed, cond, "inner").drop(fixed[BUCKET], *[fixed[k] for k in keys])
-    else:
-        # At most one summary row per bucket: a bounded broadcast.
-        joined = marked.join(F.broadcast(fixed), BUCKET, "inner")
+             .select(*by, BUCKET, "_real", "_off"))
+    # With keys the summary grows with the table, so it must not be broadcast; without
+    # them it has at most one row per bucket.
+    joined = marked.join(fixed.hint("merge") if keys else F.broadcast(fixed), [*by, BUCKET], "inner")
     numbered = joined.withColumn("_sid", F.col("_off") + F.col("_lcum") - 1 + F.col("_real"))
     out = numbered.groupBy(*keys, "_sid").agg(
         F.min(time_col).alias("session_start"),

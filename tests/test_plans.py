@@ -33,3 +33,13 @@ def test_only_bucket_summaries_meet_in_one_partition(spark, sf001):
     assert singles
     for i in singles:
         assert "HashAggregate(keys=[__os_bucket" in lines[i + 1]
+
+
+def test_sessions_per_key_broadcast_nothing(spark):
+    """The summary joined back has rows for each key, so it is as large as the table allows."""
+    rows = spark.sql("""SELECT user, timestamp_seconds(s) AS at FROM
+        VALUES (1, 0), (1, 60), (1, 3600), (NULL, 10), (NULL, 70), (2, 5) AS t(user, s)""")
+    out = windows.sessions(rows, "at", "1 minute", keys=["user"], num_buckets=3)
+    assert "Broadcast" not in plan_text(out)
+    got = {(r.user, r.s, r.n_rows) for r in out.withColumn("s", F.unix_seconds("session_start")).collect()}
+    assert got == {(1, 0, 2), (1, 3600, 1), (None, 10, 2), (2, 5, 1)}
