@@ -220,3 +220,26 @@ def test_topic_is_read_from_its_start(spark):
     read_topic(SimpleNamespace(readStream=reader), "b1:9092,b2:9092", "mall_log", "reports")
     assert reader.options == {"format": "kafka", "kafka.bootstrap.servers": "b1:9092,b2:9092", "subscribe": "mall_log",
                               "startingOffsets": "earliest", "kafka.group.id": "reports"}
+
+
+def test_small_batches_share_a_running_stream(spark):
+    from loadstar.session import new_work_dir
+    from loadstar.streaming.replay import BATCHES, TableReplay, replay_running
+    work = new_work_dir(spark, "running")
+    replay = TableReplay(spark, spark.range(1, 71).withColumnRenamed("id", "seq"), work, 10, ["seq"])
+    starts, seen = [], []
+
+    def writer():
+        starts.append(replay.released)
+        return (replay.stream().writeStream.option("checkpointLocation", f"{work}/checkpoint")
+                .foreachBatch(lambda batch, n: seen.append((n, sorted(r.seq for r in batch.collect())))))
+
+    replay_running(replay, writer)
+    assert seen == [(n, list(range(10 * n + 1, 10 * n + 11))) for n in range(7)]
+    assert starts == [0, 3, 6] and len(starts) == BATCHES
+
+
+def test_replay_of_a_table_without_rows(spark, tmp_path):
+    spark.createDataFrame([], "seq long, qty int").write.parquet(str(tmp_path / "order_events.parquet"))
+    out = jobs.bounded_stream_replay(spark, str(tmp_path))
+    assert out.columns == ["seq", "qty", "batch_no"] and out.isEmpty()
